@@ -331,3 +331,82 @@ def brand_rank_within_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_table_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = raw_tables(spark, data_dir)
     return {name: raw.get(name) for name in RAW_SCHEMAS}
+
+
+# ---------------------------------------------------------------- silver tables, one at a time
+
+
+def _publish_silver(spark: SparkSession, data_dir: str, name: str, frame: DataFrame) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    wh.publish("silver", {name: frame})
+    return wh.table("silver", name)
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_silver(spark, data_dir, "dim_product", silver.dim_product_table(raw_tables(spark, data_dir).price_list))
+
+
+def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_silver(spark, data_dir, "dim_store", silver.dim_store_table(raw_tables(spark, data_dir).stock_opening))
+
+
+def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_silver(spark, data_dir, "dim_vendor", silver.dim_vendor_table(raw_tables(spark, data_dir).purchase_lines))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return _publish_silver(spark, data_dir, "dim_date", silver.dim_date_table(spark, raw.store_sales, raw.purchase_lines))
+
+
+def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_silver(spark, data_dir, "fact_sales", silver.fact_sales_table(raw_tables(spark, data_dir).store_sales))
+
+
+def fact_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_silver(
+        spark, data_dir, "fact_purchases", silver.fact_purchases_table(raw_tables(spark, data_dir).purchase_lines)
+    )
+
+
+def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return _publish_silver(
+        spark, data_dir, "fact_inventory", silver.fact_inventory_table(raw.stock_opening, raw.stock_closing)
+    )
+
+
+def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish valid lines as the sales fact and rejected lines, with reasons, as a quarantine table."""
+    from .plans.sales import invalid_sales_table
+
+    sales = raw_tables(spark, data_dir).store_sales
+    wh = warehouse_for(spark, data_dir)
+    wh.publish(
+        "silver",
+        {"fact_sales": silver.fact_sales_table(sales), "sales_quarantine": invalid_sales_table(sales)},
+    )
+    return wh.table("silver", "sales_quarantine")
+
+
+def write_fact_sales_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact stored by sales month, so date filters read only matching months."""
+    from .functions.columns import month_start
+
+    fact = silver.fact_sales_table(raw_tables(spark, data_dir).store_sales)
+    # Lines arrive roughly in date order; sorting each task's rows by month keeps
+    # one open file per task instead of one per month.
+    by_month = fact.withColumn("sales_month", month_start("sales_date")).sortWithinPartitions("sales_month")
+    wh = warehouse_for(spark, data_dir)
+    wh.publish("silver", {"fact_sales_by_month": by_month}, partition_by={"fact_sales_by_month": ["sales_month"]})
+    stored = wh.table("silver", "fact_sales_by_month")
+    return stored.select(*silver.FACT_SALES_COLUMNS, F.col("sales_month").cast("date").alias("sales_month"))
+
+
+def refresh_vendor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the vendor-name table of `data_dir`'s warehouse with the current purchases."""
+    from .sources.catalog import refresh_table
+
+    wh = warehouse_for(spark, data_dir)
+    names = silver.vendor_names(raw_tables(spark, data_dir).purchase_lines)
+    return refresh_table(names, wh.database("lookup"), "vendor_names", f"{wh.root}/lookup")
