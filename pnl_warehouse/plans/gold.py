@@ -92,8 +92,26 @@ def product_pnl_table(
     vendor spelling, so it stays small whatever the fact volume, and adaptive
     execution turns its join into a broadcast once its real size is known.
     """
-    s = sales_totals(fact_sales)
-    p = purchase_totals(fact_purchases).select(
+    return product_pnl_from_totals(sales_totals(fact_sales), purchase_totals(fact_purchases), vendor_dim)
+
+
+def merge_sales_totals(totals: DataFrame) -> DataFrame:
+    """Combine partial `sales_totals` rows of the same product (exact, NULL-preserving)."""
+    merged = totals.groupBy(*PRODUCT_KEY).agg(
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("total_qty_sold").alias("total_qty_sold"),
+        F.sum("total_excise_tax").alias("total_excise_tax"),
+        F.sum("_price_sum").alias("_price_sum"),
+        F.sum("_price_n").alias("_price_n"),
+        F.max("vendor_number").alias("vendor_number"),
+    )
+    # Keep the partial sums' own types so stored totals stay one schema.
+    return merged.select(*[F.col(f.name).cast(f.dataType) for f in totals.schema.fields if f.name in merged.columns])
+
+
+def product_pnl_from_totals(s: DataFrame, purchase_sums: DataFrame, vendor_dim: DataFrame) -> DataFrame:
+    """Product P&L from per-product sales and purchase totals and the vendor names."""
+    p = purchase_sums.select(
         *PRODUCT_KEY,
         "total_cogs",
         F.col("_price_sum").alias("_cost_sum"),
