@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = F.lit(" ")
-
 # The columns that identify a product everywhere in the warehouse.
 PRODUCT_KEY = ["brand", "description", "size"]
 
@@ -21,7 +19,7 @@ def col(c: str | Column) -> Column:
 
 def strip_spaces(c: str | Column) -> Column:
     """Remove ASCII spaces (U+0020) at both ends; tabs and no-break spaces stay."""
-    return F.btrim(col(c), SPACE)
+    return F.btrim(col(c), F.lit(" "))
 
 
 def valid_sale() -> Column:

@@ -83,17 +83,19 @@ def duplicate_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- validity and calendar
 
-QUARANTINE_REASON = (
-    F.when(F.col("sales_dollars").isNull(), F.lit("missing_amount"))
-    .when(F.col("sales_quantity").isNull(), F.lit("missing_quantity"))
-    .otherwise(F.lit("non_positive_quantity"))
-)
+def quarantine_reason() -> Column:
+    """Why a till line is not a valid sale (the first failing check)."""
+    return (
+        F.when(F.col("sales_dollars").isNull(), F.lit("missing_amount"))
+        .when(F.col("sales_quantity").isNull(), F.lit("missing_quantity"))
+        .otherwise(F.lit("non_positive_quantity"))
+    )
 
 
 def invalid_sales_table(sales: DataFrame) -> DataFrame:
     """Lines the sales fact rejects, each with the first reason it fails."""
     invalid = ~F.coalesce(valid_sale(), F.lit(False))
-    return sales.where(invalid).select(*STORE_SALES.fieldNames(), QUARANTINE_REASON.alias("reason"))
+    return sales.where(invalid).select(*STORE_SALES.fieldNames(), quarantine_reason().alias("reason"))
 
 
 def sales_outside_calendar_table(
