@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,18 +102,35 @@ class Warehouse:
         """
         partition_by = partition_by or {}
         run_dir = f"{self.root}/{layer}/run-{new_run_id()}"
-        paths: dict[str, str] = {}
+        paths = {name: f"{run_dir}/{name}" for name in tables}
         written: dict[str, DataFrame] = {}
+
+        def write(name: str, df: DataFrame) -> int:
+            writer = df.write.mode("errorifexists")
+            if name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(paths[name])
+            # Row counts come from the Parquet footers; no data pages are read.
+            return self.spark.read.parquet(paths[name]).count()
+
+        def read_back(name: str) -> DataFrame:
+            return self.spark.read.parquet(paths[name])
+
+        counts: dict[str, int] = {}
         try:
-            for name, table in tables.items():
-                df = table(written) if callable(table) else table
-                path = f"{run_dir}/{name}"
-                writer = df.write.mode("errorifexists")
-                if name in partition_by:
-                    writer = writer.partitionBy(*partition_by[name])
-                writer.parquet(path)
-                paths[name] = path
-                written[name] = self.spark.read.parquet(path)
+            # Tables given as frames are independent: write them as concurrent jobs.
+            frames = {n: t for n, t in tables.items() if not callable(t)}
+            with ThreadPoolExecutor(max_workers=max(1, min(len(frames), 8))) as pool:
+                futures = {n: pool.submit(write, n, df) for n, df in frames.items()}
+                for n, future in futures.items():
+                    counts[n] = future.result()
+            # Tables given as functions are built, in order, from the tables written so far.
+            builders = {n: t for n, t in tables.items() if callable(t)}
+            if builders:
+                written.update({n: read_back(n) for n in frames})
+            for name, build in builders.items():
+                counts[name] = write(name, build(written))
+                written[name] = read_back(name)
         except Exception as exc:
             raise LayerRefreshError(f"Failed to refresh the {layer} layer: {exc}") from exc
         self.ensure_database(layer)
@@ -121,7 +139,7 @@ class Warehouse:
                 f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
                 f"SELECT * FROM parquet.`{quote_path(path)}`"
             )
-        return {name: self.spark.read.parquet(path).count() for name, path in paths.items()}
+        return {name: counts[name] for name in tables}
 
 
 def append_table(df: DataFrame, table: str) -> int:
