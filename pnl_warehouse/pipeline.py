@@ -410,3 +410,15 @@ def refresh_vendor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     names = silver.vendor_names(raw_tables(spark, data_dir).purchase_lines)
     return refresh_table(names, wh.database("lookup"), "vendor_names", f"{wh.root}/lookup")
+
+
+def store_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss per store, with the product P&L's definitions."""
+    raw = raw_tables(spark, data_dir)
+    return gold.store_pnl_table(silver.clean_sales_lines(raw.store_sales), silver.clean_purchase_lines(raw.purchase_lines))
+
+
+def monthly_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, excise and purchase spend per calendar month."""
+    raw = raw_tables(spark, data_dir)
+    return gold.monthly_pnl_table(silver.clean_sales_lines(raw.store_sales), silver.clean_purchase_lines(raw.purchase_lines))

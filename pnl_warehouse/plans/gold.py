@@ -185,3 +185,61 @@ def vendor_pnl_table(product_pnl: DataFrame) -> DataFrame:
         "total_qty_sold",
         "products",
     )
+
+
+def store_pnl_table(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Profit and loss per store: its valid sales against all its valid purchase spend.
+
+    The same definitions as the product P&L, at store grain: revenue and excise
+    from valid till lines, cost from every valid purchase line received by the
+    store, margin exact to two places.  A store that only buys has no row.
+    """
+    sold = sales.groupBy(F.col("store_id")).agg(
+        F.sum("sales_dollars").alias("r"),
+        F.sum("excise_tax").alias("x"),
+        F.sum("sales_quantity").alias("units_sold"),
+        F.count_distinct(F.struct(*PRODUCT_KEY)).alias("products_sold"),
+    )
+    bought = purchases.groupBy(F.col("store_id")).agg(F.sum("dollars").alias("c"))
+    both = sold.join(bought, "store_id", "left")
+    revenue, cost = F.col("r"), F.coalesce(F.col("c"), F.lit(0))
+    profit = revenue - cost - F.col("x")
+    return both.select(
+        F.col("store_id").alias("store"),
+        revenue.cast(GOLD_MONEY).alias("total_revenue"),
+        cost.cast(GOLD_MONEY).alias("total_cogs"),
+        F.col("x").cast(GOLD_EXCISE).alias("total_excise_tax"),
+        round_half_away(profit, 2).cast(GOLD_MONEY).alias("gross_profit"),
+        F.when(revenue > 0, exact_percent(profit, 4, revenue, 2)).otherwise(F.lit(0)).cast(GOLD_MONEY).alias("gross_margin_pct"),
+        F.col("units_sold").cast("bigint").alias("units_sold"),
+        "products_sold",
+    )
+
+
+def monthly_pnl_table(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Business-wide revenue, excise and purchase spend per calendar month.
+
+    Sales count in the month they were rung up, purchases in the month they
+    were received (undated receipts in a NULL month), so the gap shows when
+    stock was bought ahead of selling it.
+    """
+    sold = sales.groupBy(F.trunc("sales_date", "month").alias("month")).agg(
+        F.sum("sales_dollars").alias("r"), F.sum("excise_tax").alias("x"), F.sum("sales_quantity").alias("u")
+    )
+    bought = purchases.groupBy(F.trunc("receiving_date", "month").alias("month")).agg(
+        F.sum("dollars").alias("c"), F.sum("quantity").alias("q")
+    )
+    # Month keys compare NULL-safe so undated sales and receipts share a row.
+    both = sold.alias("s").join(bought.alias("b"), F.col("s.month").eqNullSafe(F.col("b.month")), "full_outer")
+    revenue = F.coalesce(F.col("r"), F.lit(0))
+    cost = F.coalesce(F.col("c"), F.lit(0))
+    excise = F.coalesce(F.col("x"), F.lit(0))
+    return both.select(
+        F.coalesce(F.col("s.month"), F.col("b.month")).alias("month"),
+        revenue.cast(GOLD_MONEY).alias("revenue"),
+        excise.cast(GOLD_EXCISE).alias("excise"),
+        cost.cast(GOLD_MONEY).alias("purchase_spend"),
+        (revenue - cost - excise).cast(GOLD_EXCISE).alias("net"),
+        F.coalesce(F.col("u"), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.col("q"), F.lit(0)).cast("bigint").alias("units_received"),
+    )

@@ -333,3 +333,54 @@ def sales_price_vs_list_table(sales: DataFrame, price_list: DataFrame) -> DataFr
 def sales_price_vs_list(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
     return sales_price_vs_list_table(raw.store_sales, raw.price_list)
+
+
+def vendor_scorecard_table(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """One row per vendor number: spend, lead time, payment, invoice accuracy, freight.
+
+    Built from the per-vendor results above (each already one row per vendor),
+    so the joins move one row per vendor; a vendor seen only in purchases or
+    only in invoices still gets a row.
+    """
+    spend = vendor_purchase_spend_table(lines).select("vendor_number", "spend", "orders")
+    lead = purchase_lead_time_table(lines).select("vendor_number", "avg_lead_days")
+    paying = vendor_payment_days_table(invoices).select("vendor_number", "avg_days_to_pay", "unpaid")
+    freight = invoice_freight_by_vendor_table(invoices).select("vendor_number", "freight_pct")
+    order_vendor = (
+        lines.where(F.col("po_number").isNotNull())
+        .groupBy("po_number")
+        .agg(F.max("vendor_number").alias("vendor_number"))
+    )
+    accuracy = (
+        invoice_po_reconciliation_table(lines, invoices)
+        .where(F.col("status").isin("match", "mismatch"))
+        .join(order_vendor, "po_number", "left")
+        .groupBy("vendor_number")
+        .agg(
+            F.count(F.lit(1)).alias("_checked"),
+            F.count(F.when(F.col("status") == "mismatch", 1)).alias("mismatched_invoices"),
+        )
+    )
+    card = spend
+    for i, part in enumerate((lead, paying, freight, accuracy)):
+        # Each part gets its own key name: they derive from the same scans.
+        key = f"_vendor_{i}"
+        part = part.withColumnRenamed("vendor_number", key)
+        card = card.join(part, F.col("vendor_number").eqNullSafe(F.col(key)), "full_outer")
+        card = card.withColumn("vendor_number", F.coalesce(F.col("vendor_number"), F.col(key))).drop(key)
+    return card.select(
+        "vendor_number",
+        F.col("spend").alias("purchase_spend"),
+        F.col("orders").alias("orders"),
+        "avg_lead_days",
+        "avg_days_to_pay",
+        F.col("unpaid").alias("unpaid_invoices"),
+        "freight_pct",
+        F.coalesce(F.col("mismatched_invoices"), F.lit(0)).alias("mismatched_invoices"),
+        F.when(F.col("_checked") > 0, F.col("mismatched_invoices") / F.col("_checked")).alias("mismatch_rate"),
+    )
+
+
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return vendor_scorecard_table(raw.purchase_lines, raw.vendor_invoices)
