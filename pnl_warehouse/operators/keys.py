@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.catalog import materialize
+
 
 def dense_keys(
     df: DataFrame,
@@ -26,6 +28,8 @@ def dense_keys(
     identical rows are broken arbitrarily), so recomputing a lost partition
     gives the same keys.
     """
+    # The input is read twice (bucket counts, then numbering): materialize it once.
+    df = materialize(df)
     cols = order_cols or df.columns
     shift = 64 - bucket_bits
     hashed = df.withColumn("_h", F.xxhash64(*cols)).withColumn(

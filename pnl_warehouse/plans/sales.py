@@ -23,6 +23,7 @@ from ..functions.columns import (
     valid_sale,
 )
 from ..operators.running import running_total
+from ..sources.catalog import materialize
 from ..schemas import STORE_SALES
 from ..tables import raw_tables
 from . import silver
@@ -315,7 +316,7 @@ def product_revenue(sales: DataFrame) -> DataFrame:
 
 def abc_revenue_classes_table(sales: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Pareto classes: A up to `a_share` of cumulative revenue, B up to `b_share`, C the rest."""
-    revenue = product_revenue(sales).where(F.col("revenue") > 0)
+    revenue = materialize(product_revenue(sales).where(F.col("revenue") > 0))
     order = [F.col("revenue").desc(), *_nulls_last(PRODUCT_KEY)]
     ranked = running_total(revenue, "revenue", -F.col("revenue"), order)
     running, total = F.col("_running"), F.col("_total")
@@ -400,11 +401,12 @@ def approx_top_selling_products_table(sales: DataFrame, share: float = 0.01) ->
     """Products selling at least `share` of all units.
 
     Per-product sums are combined map-side, so the single shuffle moves one
-    row per product and task; the total is a scalar subquery.  The unit counts
-    are exact, which is within any error bound.
+    row per product and task; the per-product table is materialized once and
+    both the total (a scalar subquery) and the filter read it.  The unit
+    counts are exact, which is within any error bound.
     """
-    per_product = product_lines(sales).groupBy(*PRODUCT_KEY).agg(F.sum("sales_quantity").alias("units"))
-    total = valid_lines(sales).agg(F.sum("sales_quantity")).scalar()
+    per_product = materialize(product_lines(sales).groupBy(*PRODUCT_KEY).agg(F.sum("sales_quantity").alias("units")))
+    total = per_product.agg(F.sum("units")).scalar()
     return per_product.where(F.col("units") >= total * F.lit(share)).select(
         *PRODUCT_KEY, F.col("units").cast("double").alias("units")
     )

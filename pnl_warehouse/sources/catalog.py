@@ -170,3 +170,15 @@ def refresh_table(df: DataFrame, database: str, table: str, location: str | None
     name = f"{database}.{table}"
     df.write.mode("overwrite").saveAsTable(name)
     return spark.table(name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once to the shared checkpoint folder and read it from there.
+
+    For small intermediate results that a plan reads more than once (a per-
+    product aggregate feeding both a sketch and the main pass): the large
+    input behind them is scanned once, and the lineage is cut, so a lost
+    executor does not recompute it either.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
