@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: exact ANSI arithmetic, adaptive re-planning
-# (runtime broadcast of small join sides, skew splitting, partition coalescing)
-# and UTC dates.
+# Settings the jobs rely on: exact ANSI arithmetic; adaptive re-planning
+# (a join side is broadcast only once its measured size is under the
+# threshold, skewed partitions are split, small ones coalesced toward the
+# advisory size); scan splits sized for large files; stream state in RocksDB
+# so de-duplication state can outgrow memory; UTC dates.
 DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
