@@ -19,7 +19,6 @@ from ..functions.columns import (
     iso_week_year,
     month_start,
     product_columns,
-    strip_spaces,
     valid_sale,
 )
 from ..operators.running import running_total

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from helpers import D, day
