@@ -179,24 +179,27 @@ def report_frame(wh: Warehouse, report: reports.Report) -> DataFrame:
 def export_reports(wh: Warehouse, reports_dir: str) -> DataFrame:
     """Write the six reports as headered CSV folders under `reports_dir`.
 
-    A report that fails is written as a one-row frame with an `error` column and
-    the others continue.  Returns (report, title, rows, error) in report order.
+    Each export goes to a new ``run-<id>`` folder inside `reports_dir` (created
+    when missing), so earlier exports are never touched.  A report that fails
+    is written as a one-row frame with an `error` column and the others
+    continue.  Returns (report, title, rows, error) in report order.
     """
     spark = wh.spark
+    run_dir = f"{reports_dir.rstrip('/')}/run-{new_run_id()}"
     summary = []
     for report in reports.REPORTS:
-        path = f"{reports_dir.rstrip('/')}/{report.name}"
+        path = f"{run_dir}/{report.name}"
         try:
             frame = report_frame(wh, report)
-            frame.write.mode("overwrite").option("header", True).csv(path)
+            frame.write.mode("errorifexists").option("header", True).csv(path)
             rows = spark.read.option("header", True).csv(path).count()
             summary.append((report.name, report.title, rows, None))
         except Exception as exc:
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else repr(exc)
             log.warning("report %s failed: %s", report.name, message)
-            spark.createDataFrame([(message,)], "error string").write.mode("overwrite").option(
+            spark.createDataFrame([(message,)], "error string").write.mode("errorifexists").option(
                 "header", True
-            ).csv(path)
+            ).csv(f"{path}_error")
             summary.append((report.name, report.title, None, message))
     return spark.createDataFrame(summary, "report string, title string, rows bigint, error string")
 
@@ -304,7 +307,7 @@ def report_view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reports_job(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Write the six reports of `data_dir`'s gold to `reports_dir` (default: a new run folder)."""
     wh = published_gold(spark, data_dir)
-    return export_reports(wh, reports_dir or f"{wh.root}/reports/run-{new_run_id()}")
+    return export_reports(wh, reports_dir or f"{wh.root}/reports")
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
