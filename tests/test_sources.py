@@ -1,4 +1,4 @@
-"""Raw-file reading, header names, schema conformance, and the load contracts."""
+"""Raw-file reading, header names, schema conformance, and how loads fail."""
 
 import os
 
