@@ -2,9 +2,9 @@
 
 Invoices repeat (re-issued with a later pay date, or exported twice), so every
 invoice question first keeps one invoice per purchase order (`latest_invoices`)
-and then aggregates.  Per-order figures are joined to order lines on
-`po_number`, which is also the partitioning of the window that totals an
-order's lines, so the join needs no second shuffle of the lines.
+and then aggregates.  Per-order figures are aggregated before they are joined
+back to order lines on `po_number`, so no order's lines ever have to meet in
+one task.
 """
 
 from __future__ import annotations
@@ -134,17 +134,25 @@ def invoice_po_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_cost_by_product_table(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Purchase cost per product plus each order's freight, spread by line value."""
+    """Purchase cost per product plus each order's freight, spread by line value.
+
+    Order totals come from a partial aggregate per order, joined back to the
+    lines, rather than from a window over each order: a very large order is
+    then combined map-side and its lines can be split across tasks by the
+    adaptive skew-join handling.
+    """
     valid = lines.where(valid_purchase()).select("po_number", *product_columns(), "dollars", "quantity")
-    order_total = F.sum("dollars").over(Window.partitionBy("po_number"))
-    with_total = valid.withColumn("_order_dollars", order_total)
     freight = latest_invoices(invoices).select("po_number", F.col("freight").alias("_freight"))
-    allocated = with_total.join(freight, "po_number", "left").withColumn(
+    per_order = (
+        valid.groupBy("po_number")
+        .agg(F.sum("dollars").alias("_order_dollars"))
+        .join(freight, "po_number", "left")
+        .where((F.col("_order_dollars") > 0) & F.col("_freight").isNotNull())
+    )
+    # Lines of orders without freight to share (or without an order number) keep 0.
+    allocated = valid.join(per_order, "po_number", "left").withColumn(
         "_share",
-        F.when(
-            (F.col("_order_dollars") > 0) & F.col("_freight").isNotNull(),
-            F.col("_freight") * F.col("dollars") / F.col("_order_dollars"),
-        ).otherwise(F.lit(0)),
+        F.coalesce(F.col("_freight") * F.col("dollars") / F.col("_order_dollars"), F.lit(0)),
     )
     totals = allocated.groupBy(*PRODUCT_KEY).agg(
         F.sum("dollars").alias("purchase_dollars"),
