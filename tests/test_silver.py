@@ -89,3 +89,17 @@ def test_silver_layer_row_counts(spark):
     assert list(counts) == pipeline.SILVER_TABLES
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/store_sales.parquet")
     assert counts["fact_sales"] == raw.where("sales_dollars IS NOT NULL AND sales_quantity > 0").count()
+
+
+def test_gold_publishes_both_tables_or_neither(spark, scratch):
+    wh = Warehouse(spark, scratch, "both_or_neither")
+    wh.publish("gold", {"product_pnl": spark.range(3), "brand_pnl": spark.range(2)})
+
+    def broken_rollup(written):
+        rows = written["product_pnl"]
+        return rows.select(F.when(F.col("id") >= 0, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+
+    with pytest.raises(LayerRefreshError):
+        wh.publish("gold", {"product_pnl": lambda written: spark.range(10), "brand_pnl": broken_rollup})
+    assert wh.table("gold", "product_pnl").count() == 3
+    assert wh.table("gold", "brand_pnl").count() == 2
