@@ -264,28 +264,43 @@ def refresh_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_silver(wh, bronze_from_raw(raw_tables(spark, data_dir)))
 
 
-def _report_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    report = next(r for r in reports.REPORTS if r.name == name)
+def _gold(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return published_gold(spark, data_dir).table("gold", table)
 
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return report_frame(published_gold(spark, data_dir), report)
 
-    job.__name__ = name
-    job.__doc__ = f"{report.title}, read from the published gold of `data_dir`."
-    return job
+def top_products_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 products by profit among those that sold at least 100 units."""
+    return reports.top_products_by_profit(_gold(spark, data_dir, "product_pnl"))
 
 
-top_products_profit = _report_job("top_products_profit")
-top_products_margin = _report_job("top_products_margin")
-top_brands_profit = _report_job("top_brands_profit")
-top_brands_margin = _report_job("top_brands_margin")
-drop_candidates_products = _report_job("drop_candidates_products")
-drop_candidates_brands = _report_job("drop_candidates_brands")
+def top_products_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 products by gross margin among those that sold at least 100 units."""
+    return reports.top_products_by_margin(_gold(spark, data_dir, "product_pnl"))
+
+
+def top_brands_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 brands by profit among those that sold at least 200 units."""
+    return reports.top_brands_by_profit(_gold(spark, data_dir, "brand_pnl"))
+
+
+def top_brands_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 brands by gross margin among those that sold at least 200 units."""
+    return reports.top_brands_by_margin(_gold(spark, data_dir, "brand_pnl"))
+
+
+def drop_candidates_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loss-making product that sold at least 100 units, worst first."""
+    return reports.product_drop_candidates(_gold(spark, data_dir, "product_pnl"))
+
+
+def drop_candidates_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loss-making brand that sold at least 200 units, worst first."""
+    return reports.brand_drop_candidates(_gold(spark, data_dir, "brand_pnl"))
 
 
 def vendor_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and loss per vendor name from the published product P&L."""
-    return gold.vendor_pnl_table(published_gold(spark, data_dir).table("gold", "product_pnl"))
+    return gold.vendor_pnl_table(_gold(spark, data_dir, "product_pnl"))
 
 
 def report_view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
