@@ -142,11 +142,11 @@ class Warehouse:
         return {name: counts[name] for name in tables}
 
 
-def append_table(df: DataFrame, table: str) -> int:
+def append_table(df: DataFrame, table: str) -> None:
     """Append `df` to an existing catalog table, matching columns by name.
 
     A missing table is a `ValueError` and nothing is created; a failing write is
-    a `RuntimeError`.  Returns the number of rows appended.
+    a `RuntimeError`.  The input is scanned once, by the write itself.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
@@ -156,7 +156,6 @@ def append_table(df: DataFrame, table: str) -> int:
         df.select(*target_columns).write.mode("append").saveAsTable(table)
     except Exception as exc:
         raise RuntimeError(f"Failed to load table {table}: {exc}") from exc
-    return df.count()
 
 
 def refresh_table(df: DataFrame, database: str, table: str, location: str | None = None) -> DataFrame:

@@ -140,7 +140,8 @@ def test_append_table_appends_by_name(spark, scratch):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS append_t LOCATION '{scratch}/append_t'")
     spark.createDataFrame([], "a bigint, b string").write.saveAsTable("append_t.t")
     rows = spark.createDataFrame([(str(i), i) for i in range(25)], "b string, a bigint")
-    assert append_table(rows, "append_t.t") == 25
+    append_table(rows, "append_t.t")
+    assert spark.table("append_t.t").count() == 25
     append_table(rows, "append_t.t")
     assert spark.table("append_t.t").count() == 50
     assert spark.table("append_t.t").where("a = 7 AND b = '7'").count() == 2
