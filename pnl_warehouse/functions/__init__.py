@@ -1,0 +1 @@
+"""Column expressions shared by every plan: validity, trimming, exact rounding, calendar parts."""

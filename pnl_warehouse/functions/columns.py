@@ -75,12 +75,6 @@ def month_start(d: str | Column) -> Column:
     return F.trunc(col(d), "month")
 
 
-def guarded_pct(numerator: str | Column, denominator: str | Column) -> Column:
-    """numerator / denominator * 100, rounded to 2 places, 0 when denominator <= 0."""
-    num, den = col(numerator), col(denominator)
-    return F.when(den > 0, F.round(num / den * 100, 2)).otherwise(F.lit(0))
-
-
 def _unscaled(c: Column, scale: int) -> Column:
     """A decimal with at most `scale` fraction digits as an exact integer count of 10**-scale."""
     return (c * F.lit(10**scale)).cast("decimal(38,0)")

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep the warehouse's running figures current as files arrive."""
