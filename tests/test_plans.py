@@ -54,3 +54,21 @@ def test_facts_are_aggregated_before_the_join(spark):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.find("Join LeftOuter")
     assert join_at >= 0 and optimized.find("Aggregate", join_at) > join_at
+
+
+def test_one_shuffle_per_fact_in_product_pnl(spark):
+    raw = raw_tables(spark, data_dir("sf0.001"))
+    df = pipeline.gold.product_pnl_table(
+        pipeline.silver.clean_sales_lines(raw.store_sales),
+        pipeline.silver.clean_purchase_lines(raw.purchase_lines),
+        pipeline.silver.vendor_names(raw.purchase_lines),
+    )
+    plan = plan_text(df).split("\n\n")[0]
+    # Sales totals, purchase totals and vendor spellings: one exchange each, nothing more.
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") <= 3
+    assert plan.count("Scan parquet") == 3
+
+
+def test_top_k_windows_are_cut_before_the_shuffle(spark):
+    for df in (purchasing.latest_vendor_invoice(spark, data_dir("sf0.001")), sales.top_products_per_store(spark, data_dir("sf0.001"))):
+        assert "WindowGroupLimit" in plan_text(df)
