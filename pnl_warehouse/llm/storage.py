@@ -39,3 +39,25 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_system(folder: str):
+    """(pyarrow file system, path) of a folder in any store that pyarrow knows, for files written by tasks."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(folder)
+
+
+def write_file(folder: str, name: str, data: bytes) -> str:
+    """Write a new file from a task and return its name.
+
+    Each call makes a name of its own, so a task that runs again (after a lost
+    executor, or speculatively) never touches the file of another attempt; the
+    caller's table of names says which ones count.
+    """
+    store, path = file_system(folder)
+    store.create_dir(path, recursive=True)
+    name = f"{name}-{uuid.uuid4().hex[:8]}"
+    with store.open_output_stream(f"{path}/{name}") as out:
+        out.write(data)
+    return name
