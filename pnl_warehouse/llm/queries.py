@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, exact_dedup, hilbert, packing, passages, simhash, token_archive, toxicity
+from . import decontaminate, exact_dedup, hilbert, packing, passages, personal_data as private, simhash, token_archive, toxicity, web_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier document has too."""
     found = passages.repeated_passages(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256", "removed")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the e-mail and IP addresses, card and phone numbers in it."""
+    return private.find_personal_data(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back, by way of the capture index, from web archives of all of them."""
+    directory = web_archive.write_index(web_archive.write_archive(table(spark, data_dir, "pages")))
+    return web_archive.read_archive(directory).drop("url", "html")

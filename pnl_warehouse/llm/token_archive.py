@@ -136,5 +136,5 @@ def read_tokens(archive: DataFrame, id_type: str = "long") -> DataFrame:
                         ["doc_id", "start", "n_tokens", "ids_crc32"],
                     )
 
-    spread = archive.select("folder", "file", "before").repartition("file")
+    spread = archive.select("folder", "file", "before").repartition(max(1, archive.count()))
     return spread.mapInArrow(run, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
