@@ -25,7 +25,11 @@ def ordinal(value: Column, shared: int = 0) -> Column:
 
 
 def cells(df: DataFrame, dims: list[str], bits: int) -> list[Column]:
-    """Each dimension's cell number (0 to 2**bits - 1), cut at its quantiles; null is in the first cell."""
+    """Each dimension's cell number (0 to 2**bits - 1), cut at its quantiles; null is in the first cell.
+
+    A frequent value spans several quantiles and moves those after it on by as
+    many cells, so dimensions of few values use the whole range too.
+    """
     text = [isinstance(df.schema[d].dataType, StringType) for d in dims]
     ends = df.agg(*(f(F.col(d).cast("string")).alias(f"{n}{k}") for k, d in enumerate(dims) for n, f in (("low", F.min), ("high", F.max)))).first()
     numbers = []
@@ -41,7 +45,7 @@ def cells(df: DataFrame, dims: list[str], bits: int) -> list[Column]:
     def cell(number: Column, found: list | None) -> Column:
         if not found:  # no row has a value
             return F.lit(0)
-        return F.when(number.isNull(), 0).otherwise(F.size(F.filter(F.lit(sorted(set(found))), lambda c: c <= number)))
+        return F.when(number.isNull(), 0).otherwise(F.size(F.filter(F.lit(sorted(found)), lambda c: c <= number)))
 
     return [cell(n, cuts[k]) for k, n in enumerate(numbers)]
 

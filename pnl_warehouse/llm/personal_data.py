@@ -91,8 +91,8 @@ def tokens(text: str, good: list, bad: list) -> list[dict]:
         start = match.start() + match.group().find(word)
         end = start + len(word)
         label = next((kind + 1 for s, kind, e in good if s < end and start < e), 0)
-        # A long number that failed its check is evidence against its kind.
-        failed = next((KINDS[kind] for s, kind, e in bad if s <= start and end <= e and e - s >= 7), "") if not label else ""
+        # A number that is long enough and still failed its check is evidence against its kind.
+        failed = next((KINDS[kind] for s, kind, e in bad if s <= start and end <= e and (kind != 2 or e - s >= 12)), "") if not label else ""
         letters = re.search(r"[^\W\d_]", word)
         same = word.lower() if letters else re.sub(r"[^0-9]", "", word)
         twin = last.get(same, -1) if len(same) >= 6 else -1
@@ -105,17 +105,30 @@ def tokens(text: str, good: list, bad: list) -> list[dict]:
 
 
 def situations(found: list[dict]) -> list[int]:
-    """Each token with the labels around it, as one number: shape, label, and those before, after and of its twins (5: none)."""
+    """Each token with the labels around it, as one number: shape, label, and those before, after and of its twins (5: none).
+
+    A token without label whose twin has one is no example of either: the
+    patterns may just have missed it.  It is left out with the unlabelled tokens
+    next to it, and they count as no neighbours of others.
+    """
     none, out = LABELS, []
-    twins = [none] * len(found)
+    twin = [none] * len(found)
+    labels = [t["label"] for t in found]
     for i, t in enumerate(found):
         if t["twin"] >= 0:
-            twins[i], twins[t["twin"]] = found[t["twin"]]["label"], t["label"]
+            a, b = t["twin"], i
+            twin[a], twin[b] = labels[b] or twin[a] % none, labels[a] or twin[a] % none
+    unsure = [not labels[i] and twin[i] not in (0, none) for i in range(len(found))]
+    beside = {i for i, t in enumerate(found) if t["next_to"] and (unsure[i] or unsure[i - 1])}
+    unsure = [u or i in beside or i + 1 in beside for i, u in enumerate(unsure)]
+    known = [none if u and not label else label for u, label in zip(unsure, labels)]
     for i, t in enumerate(found):
-        before = found[i - 1]["label"] if t["next_to"] else none
-        after = found[i + 1]["label"] if i + 1 < len(found) and found[i + 1]["next_to"] else none
+        if known[i] == none:
+            continue
+        before = known[i - 1] if t["next_to"] else none
+        after = known[i + 1] if i + 1 < len(found) and found[i + 1]["next_to"] else none
         code = t["shape"]
-        for part in (t["label"], before, after, twins[i]):
+        for part in (known[i], before, after, none if labels[i] and twin[i] == 0 else twin[i]):
             code = code * (LABELS + 1) + part
         out.append(code)
     return out
@@ -128,7 +141,9 @@ class Field:
         """Fit by pseudo-likelihood to `situations` and how often each occurs."""
         self.shapes = np.zeros((SHAPES, LABELS))
         self.shapes[:, 0] = 1.0  # what was never seen is rather nothing
-        self.chain, self.twins = np.zeros((LABELS + 1, LABELS + 1)), np.zeros((LABELS + 1, LABELS + 1))
+        self.chain = np.zeros((LABELS + 1, LABELS + 1))
+        alike = np.diag([3.0] * LABELS + [0])  # twins are expected to agree, however few the corpus has
+        self.twins = alike.copy()
         parts = []
         for _ in range(4):
             codes, part = np.divmod(codes, LABELS + 1)
@@ -141,7 +156,7 @@ class Field:
             own = self.shapes[codes] + self.chain[before, :LABELS] + self.chain[:LABELS, after].T + self.twins[:LABELS, twin].T
             own = np.exp(own - own.max(1, keepdims=True))
             error = weight[:, None] * (truth - own / own.sum(1, keepdims=True))
-            grads = [-1e-4 * (self.shapes - [1, 0, 0, 0, 0]), -1e-3 * self.chain, -1e-3 * self.twins]
+            grads = [-1e-4 * (self.shapes - [1, 0, 0, 0, 0]), -1e-3 * self.chain, -1e-3 * (self.twins - alike)]
             np.add.at(grads[0], codes, error)
             np.add.at(grads[1][:, :LABELS], before, error)
             np.add.at(grads[1].T[:, :LABELS], after, error)

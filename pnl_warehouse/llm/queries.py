@@ -37,7 +37,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near-duplicates it belongs to."""
-    return simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
+    return simhash.near_duplicate_groups(table(spark, data_dir, "documents")).drop("text_key")
 
 
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

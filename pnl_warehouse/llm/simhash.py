@@ -57,16 +57,16 @@ def majority(hashes: np.ndarray) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) for every row of `docs`."""
+    """(doc_id, text_key, fingerprint as a signed long) for every row of `docs`; text_key tells texts apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            values = np.array([fingerprint(t.as_py(), words) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(values.view(np.int64))], ["doc_id", "text_key", "fingerprint"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(run, f"doc_id {kind}, fingerprint long")
+    source = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    return source.mapInArrow(run, f"doc_id {kind}, text_key long, fingerprint long")
 
 
 @cache
@@ -152,7 +152,7 @@ def close_fingerprints(distinct: DataFrame, count: int, radius: int = 4) -> Data
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, radius: int = 4
 ) -> DataFrame:
-    """One row per row of `docs`: doc_id, fingerprint (16 hex digits), component_id.
+    """One row per row of `docs`: doc_id, fingerprint (16 hex digits), component_id, text_key (a hash of the text).
 
     Documents are linked when their fingerprints differ in at most `radius`
     bits; component_id is the smallest identifier reachable over such links.
@@ -169,12 +169,17 @@ def near_duplicate_groups(
     named = members.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = members.join(named, "root").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_key"
     )
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, radius: int = 4) -> DataFrame:
-    """`docs` with one document of each group of near-duplicates: the one with the smallest identifier."""
+    """`docs` with one document of each group of near-duplicates: the one with the smallest identifier.
+
+    Rows that share that identifier within the group stay together, and so do
+    the rows of a group in which none has an identifier.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col, words, radius)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_dropped"), F.col("text_key").alias("_text"))
+    same = F.col(f"_kept.{id_col}").eqNullSafe(F.col("_dropped")) & (F.xxhash64(f"_kept.{text_col}") == F.col("_text"))
+    return docs.alias("_kept").join(dropped, same, "left_anti")
