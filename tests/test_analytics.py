@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from extracts import data_dir
 from pnl_warehouse.plans import demand, purchasing, sales
 from pnl_warehouse.operators.running import running_total
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from extracts import data_dir
 from pnl_warehouse import pipeline
 from pnl_warehouse.plans import purchasing, sales, stock
 from pnl_warehouse.tables import raw_tables

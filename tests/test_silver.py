@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from extracts import data_dir
 from helpers import D, day, raw_frame
 from pnl_warehouse import pipeline
 from pnl_warehouse.operators.keys import dense_keys
