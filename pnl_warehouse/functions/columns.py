@@ -81,19 +81,19 @@ def _unscaled(c: Column, scale: int) -> Column:
 
 
 def exact_percent(
-    numerator: str | Column, num_scale: int, denominator: str | Column, den_scale: int
+    numerator: str | Column, num_scale: int, denominator: str | Column, den_scale: int, places: int = 2
 ) -> Column:
-    """numerator / denominator * 100 to 2 places, halves away from zero, exactly.
+    """numerator / denominator * 100 to `places` places, halves away from zero, exactly.
 
     Spark's decimal division keeps a bounded number of fraction digits (as few
     as 6 for wide sums), and rounding that quotient again can move a half-cent.
-    Here the quotient is computed in whole hundredths with integer division,
+    Here the quotient is computed in whole units of the last place by integer division,
     so the result is exact for any magnitude.  `num_scale` and `den_scale` are
     the decimal scales of the inputs.  NULL when either input is NULL; the
     caller guards a non-positive denominator.
     """
-    n = _unscaled(col(numerator), num_scale) * F.lit(10 ** (4 + den_scale - num_scale))
+    n = _unscaled(col(numerator), num_scale) * F.lit(10 ** (2 + places + den_scale - num_scale))
     d = _unscaled(col(denominator), den_scale)
     magnitude = F.call_function("div", F.abs(n) * 2 + d, d * 2)
-    hundredths = F.when(n < 0, -magnitude).otherwise(magnitude)
-    return hundredths.cast("decimal(38,0)") / F.lit(100)
+    units = F.when(n < 0, -magnitude).otherwise(magnitude)
+    return units.cast("decimal(38,0)") / F.lit(10**places)

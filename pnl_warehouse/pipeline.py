@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -54,7 +54,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def ingest(
-    wh: Warehouse, data_dir: str, files: dict[str, str] | None = None, multiline: bool = False
+    wh: Warehouse, data_dir: str, files: dict[str, str] | None = None, multiline: bool = True
 ) -> DataFrame:
     """Load the six raw CSV files into typed bronze tables, replacing bronze.
 
@@ -66,11 +66,11 @@ def ingest(
     spark = wh.spark
     files = files or RAW_FILES
     if not path_exists(spark, data_dir):
-        raise ValueError(f"Data directory does not exist: {data_dir}")
+        raise ValueError(f"no folder of raw files at {data_dir}")
     paths = {table: f"{data_dir.rstrip('/')}/{files[table]}" for table, _ in BRONZE_SOURCES}
     for table, path in paths.items():
         if not path_exists(spark, path):
-            raise RuntimeError(f"CSV file not found: '{path}'")
+            raise RuntimeError(f"raw file {path} is missing")
 
     frames: dict[str, DataFrame] = {}
     status: dict[str, str] = {}
@@ -86,11 +86,12 @@ def ingest(
             frames[table] = conform_schema(normalize_headers(scanned), schema)
             status[table] = "loaded"
         except Exception as exc:
-            raise RuntimeError(f"Failed to ingest file '{files[table]}': {exc}") from exc
+            raise RuntimeError(f"could not load {files[table]}: {exc}") from exc
     try:
-        counts = wh.publish("bronze", frames)
+        # Given as functions, the tables are written one after another in load order.
+        counts = wh.publish("bronze", {table: lambda written, frame=frame: frame for table, frame in frames.items()})
     except LayerRefreshError as exc:
-        raise RuntimeError(f"Failed to ingest raw files: {exc}") from exc
+        raise RuntimeError(f"could not load {files.get(exc.table, 'the raw files')}: {exc}") from exc
     rows = [(table, counts[table], status[table]) for table, _ in BRONZE_SOURCES]
     return spark.createDataFrame(rows, "table_name string, rows bigint, status string")
 
@@ -120,10 +121,10 @@ def stored_bronze(wh: Warehouse) -> dict[str, DataFrame]:
 
 def refresh_silver(wh: Warehouse, bronze: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild the seven silver tables as one unit; returns (table_name, rows)."""
-    bronze = bronze if bronze is not None else stored_bronze(wh)
     try:
+        bronze = bronze if bronze is not None else stored_bronze(wh)
         counts = wh.publish("silver", silver_frames(wh.spark, bronze))
-    except LayerRefreshError as exc:
+    except Exception as exc:  # building the frames numbers the dimensions, which runs jobs too
         raise LayerRefreshError(f"silver layer refresh failed: {exc}") from exc
     return _counts_frame(wh.spark, [(t, counts[t]) for t in SILVER_TABLES])
 
@@ -143,11 +144,11 @@ def gold_frames(silver_tables: dict[str, DataFrame]) -> dict[str, Callable[[dict
 
 def refresh_gold(wh: Warehouse, silver_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild product and brand P&L as one unit; returns (table_name, rows)."""
-    if silver_tables is None:
-        silver_tables = {t: wh.table("silver", t) for t in ("fact_sales", "fact_purchases", "dim_vendor")}
     try:
+        if silver_tables is None:
+            silver_tables = {t: wh.table("silver", t) for t in ("fact_sales", "fact_purchases", "dim_vendor")}
         counts = wh.publish("gold", gold_frames(silver_tables))
-    except LayerRefreshError as exc:
+    except Exception as exc:
         raise LayerRefreshError(f"gold layer refresh failed: {exc}") from exc
     return _counts_frame(wh.spark, [(t, counts[t]) for t in GOLD_TABLES])
 
@@ -192,14 +193,12 @@ def export_reports(wh: Warehouse, reports_dir: str) -> DataFrame:
         try:
             frame = report_frame(wh, report)
             frame.write.mode("errorifexists").option("header", True).csv(path)
-            rows = spark.read.option("header", True).csv(path).count()
-            summary.append((report.name, report.title, rows, None))
+            summary.append((report.name, report.title, frame.count(), None))
         except Exception as exc:
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else repr(exc)
             log.warning("report %s failed: %s", report.name, message)
-            spark.createDataFrame([(message,)], "error string").write.mode("errorifexists").option(
-                "header", True
-            ).csv(f"{path}_error")
+            # In place of whatever this report has written to this run's folder so far.
+            spark.createDataFrame([(message,)], "error string").write.mode("overwrite").option("header", True).csv(path)
             summary.append((report.name, report.title, None, message))
     return spark.createDataFrame(summary, "report string, title string, rows bigint, error string")
 
@@ -236,14 +235,6 @@ def build_gold(spark: SparkSession, data_dir: str) -> Warehouse:
     return wh
 
 
-def published_gold(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse of `data_dir`, building gold first if it was never published."""
-    wh = warehouse_for(spark, data_dir)
-    if not all(wh.has("gold", t) for t in GOLD_TABLES):
-        build_gold(spark, data_dir)
-    return wh
-
-
 def product_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish gold; the written product P&L read back."""
     return build_gold(spark, data_dir).table("gold", "product_pnl")
@@ -265,7 +256,10 @@ def refresh_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return published_gold(spark, data_dir).table("gold", table)
+    """Product or brand P&L of the extracts as they are now, without writing anything."""
+    inputs = gold_from_raw(spark, raw_tables(spark, data_dir))
+    products = gold.product_pnl_table(inputs["fact_sales"], inputs["fact_purchases"], inputs["dim_vendor"])
+    return products if table == "product_pnl" else gold.brand_pnl_table(products)
 
 
 def top_products_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,29 +293,73 @@ def drop_candidates_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit and loss per vendor name from the published product P&L."""
+    """Profit and loss per vendor name, from the product P&L."""
     return gold.vendor_pnl_table(_gold(spark, data_dir, "product_pnl"))
 
 
-def report_view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the top-products-by-profit report as a named view and read it."""
-    wh = published_gold(spark, data_dir)
+# The named views of the six reports, in report order.
+REPORT_VIEWS = {
+    "top_products_profit": "vw_top_10_products_profit",
+    "top_products_margin": "vw_top_10_products_margin",
+    "top_brands_profit": "vw_top_10_brands_profit",
+    "top_brands_margin": "vw_top_10_brands_margin",
+    "drop_candidates_products": "vw_drop_candidates_products",
+    "drop_candidates_brands": "vw_drop_candidates_brands",
+}
+
+
+def register_views(wh: Warehouse) -> dict[str, str]:
+    """Register each report as a catalog view over the gold tables; returns the views' names by report.
+
+    The views read gold by name, so they show new figures as soon as gold is rebuilt.
+    """
     db = wh.ensure_database("gold")
-    view = f"{db}.vw_top_products_profit"
-    product = wh.qualified("gold", "product_pnl")
-    cols = ", ".join(reports.PRODUCT_REPORT_COLUMNS)
-    ties = ", ".join(f"{c} ASC NULLS LAST" for c in reports.PRODUCT_TIES)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {product} "
-        f"WHERE gross_profit > 0 AND total_qty_sold >= {reports.PRODUCT_MIN_QTY} "
-        f"ORDER BY gross_profit DESC, {ties} LIMIT {reports.TOP_K}"
-    )
-    return spark.table(view)
+    names = {}
+    for report in reports.REPORTS:
+        products = report.source == "product_pnl"
+        columns, ties = (reports.PRODUCT_REPORT_COLUMNS, reports.PRODUCT_TIES) if products else (reports.BRAND_REPORT_COLUMNS, reports.BRAND_TIES)
+        units = reports.PRODUCT_MIN_QTY if products else reports.BRAND_MIN_QTY
+        metric = "gross_margin_pct" if report.name.endswith("margin") else "gross_profit"
+        losses = report.name.startswith("drop")
+        names[report.name] = f"{db}.{REPORT_VIEWS[report.name]}"
+        wh.spark.sql(
+            f"CREATE OR REPLACE VIEW {names[report.name]} AS SELECT {', '.join(columns)} FROM {wh.qualified('gold', report.source)} "
+            f"WHERE {metric} {'<' if losses else '>'} 0 AND total_qty_sold >= {units} "
+            f"ORDER BY {metric} {'ASC' if losses else 'DESC'}, {', '.join(f'{c} ASC NULLS LAST' for c in ties)}"
+            + ("" if losses else f" LIMIT {reports.TOP_K}")
+        )
+    return names
+
+
+def report_view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the reports as named views over new gold tables and read the most profitable products."""
+    return spark.table(register_views(build_gold(spark, data_dir))["top_products_profit"])
+
+
+def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six report views, as read by name: view_name, position, and the reports' columns (NULL where one has none)."""
+    wh = build_gold(spark, data_dir)
+    columns = [*reports.PRODUCT_REPORT_COLUMNS, "distinct_skus"]
+    kinds = {f.name: f.dataType for t in GOLD_TABLES for f in wh.table("gold", t).schema}
+    out = None
+    for report, view in zip(reports.REPORTS, register_views(wh).values()):
+        metric = "gross_margin_pct" if report.name.endswith("margin") else "gross_profit"
+        ties = reports.PRODUCT_TIES if report.source == "product_pnl" else reports.BRAND_TIES
+        best = F.col(metric).asc() if report.name.startswith("drop") else F.col(metric).desc()
+        # A report is at most the gold table's products, and its order is its feature.
+        position = F.row_number().over(Window.orderBy(best, *(F.col(c).asc_nulls_last() for c in ties)))
+        rows = spark.table(view)
+        rows = rows.select(
+            F.lit(view.rpartition(".")[2]).alias("view_name"), position.alias("position"),
+            *(F.col(c) if c in rows.columns else F.lit(None).cast(kinds[c]).alias(c) for c in columns),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def export_reports_job(spark: SparkSession, data_dir: str, reports_dir: str | None = None) -> DataFrame:
     """Write the six reports of `data_dir`'s gold to `reports_dir` (default: a new run folder)."""
-    wh = published_gold(spark, data_dir)
+    wh = build_gold(spark, data_dir)
     return export_reports(wh, reports_dir or f"{wh.root}/reports")
 
 
@@ -338,7 +376,7 @@ def brand_rank_within_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands ranked by gross profit inside each vendor name (ties share a rank)."""
     from pyspark.sql import Window
 
-    brands = published_gold(spark, data_dir).table("gold", "brand_pnl").where(F.col("gross_profit").isNotNull())
+    brands = build_gold(spark, data_dir).table("gold", "brand_pnl").where(F.col("gross_profit").isNotNull())
     # Brand rows always carry a vendor name ('UNKNOWN' when none was found).
     w = Window.partitionBy("vendor_name").orderBy(F.col("gross_profit").desc())
     return brands.select(

@@ -22,7 +22,7 @@ from ..functions.columns import (
     valid_sale,
 )
 from ..operators.components import connected_components
-from ..tables import raw_tables
+from ..tables import raw_path, raw_tables
 
 MONEY_SUM = "decimal(22,2)"
 
@@ -84,6 +84,62 @@ def invoice_freight_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_freight_by_vendor_table(raw_tables(spark, data_dir).vendor_invoices)
 
 
+def freight_share_trend_table(invoices: DataFrame) -> DataFrame:
+    """Per vendor and month the freight share of invoiced dollars, against the same share of all its earlier months.
+
+    Invoices without a date form a month of their own, which nothing is earlier than.
+    """
+    months = (
+        latest_invoices(invoices)
+        .groupBy("vendor_number", F.trunc("invoice_date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("dollars"), F.lit(0)).cast(MONEY_SUM).alias("dollars"),
+            F.coalesce(F.sum("freight"), F.lit(0)).cast(MONEY_SUM).alias("freight"),
+        )
+    )
+    # A window holds a vendor's months, not its invoices.
+    dated = F.col("month").isNotNull()
+    earlier = Window.partitionBy("vendor_number", dated).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    past = months.withColumns({f"_{c}": F.when(dated, F.sum(c).over(earlier)) for c in ("dollars", "freight")})
+    share = lambda freight, dollars: F.when(F.col(dollars) > 0, exact_percent(freight, 2, dollars, 2, places=4)).cast("decimal(24,4)")
+    return past.select(
+        "vendor_number", "month", "orders", "dollars", "freight",
+        share("freight", "dollars").alias("freight_pct"), share("_freight", "_dollars").alias("earlier_pct"),
+    ).withColumn("drift", (F.col("freight_pct") - F.col("earlier_pct")).cast("decimal(24,4)"))
+
+
+def freight_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return freight_share_trend_table(raw_tables(spark, data_dir).vendor_invoices)
+
+
+def lead_time_outliers_table(receipts: DataFrame, k: float = 1.5) -> DataFrame:
+    """Orders whose last delivery came later than the vendor's upper quartile plus `k` times its quartile distance.
+
+    Both sides of the comparison are the vendor's own, so a slow but steady
+    vendor has no outliers.  Orders without an order or a receipt date are left out.
+    """
+    orders = (
+        receipts.where("po_number is not null")
+        .groupBy("vendor_number", "po_number")
+        .agg(F.min("po_date").alias("po_date"), F.max("received_date").alias("received_date"))
+        .withColumn("lead_days", F.datediff("received_date", "po_date"))
+        .where("lead_days is not null")
+    )
+    # Exact quartiles from one counter per distinct number of days.
+    spread = orders.groupBy("vendor_number").agg(F.percentile("lead_days", [0.25, 0.5, 0.75]).alias("q")).select(
+        F.col("vendor_number").alias("_vendor"),
+        F.col("q")[1].alias("median_days"),
+        (F.col("q")[2] + k * (F.col("q")[2] - F.col("q")[0])).alias("limit_days"),
+    )
+    late = orders.join(spread, F.col("vendor_number").eqNullSafe(F.col("_vendor"))).where("lead_days > limit_days")
+    return late.select("vendor_number", "po_number", "po_date", "received_date", "lead_days", "median_days", "limit_days")
+
+
+def vendor_lead_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lead_time_outliers_table(spark.read.parquet(raw_path(data_dir, "order_receipts")))
+
+
 def vendor_payment_days_table(invoices: DataFrame) -> DataFrame:
     days = F.datediff("pay_date", "invoice_date")
     return latest_invoices(invoices).groupBy("vendor_number").agg(

@@ -330,7 +330,7 @@ def abc_revenue_classes_table(sales: DataFrame, a_share: float = 0.8, b_share: f
         *PRODUCT_KEY,
         F.col("revenue").cast(MONEY_SUM).alias("revenue"),
         F.col("_position").cast("bigint").alias("rank"),
-        (running / total).cast("double").alias("cum_share"),
+        (running.cast("double") / total.cast("double")).alias("cum_share"),
         label.alias("class"),
     )
 

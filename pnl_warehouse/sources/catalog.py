@@ -4,26 +4,43 @@ Tables live as Parquet under one shared root folder, which defaults to the
 cluster's ``spark.checkpoint.dir`` so every executor (and a later session) can
 reach it.  Each layer (bronze, silver, gold) is a catalog database of views.
 
-A layer refresh writes every table of the layer into a fresh run folder first;
-only when all of them are written are the layer's views repointed to the new
-folder.  A refresh that fails halfway therefore leaves the previous tables
-readable, and a rerun needs no cleanup: it simply writes another run folder.
+A layer refresh writes every table of the layer into a fresh run folder first.
+Only when all of them are written is the run entered in the layer's list of
+runs, as one file; readers follow the latest entry, so a layer changes as a
+whole, and a later process finds it without any catalog.  A refresh that fails
+halfway leaves the previous tables readable, and a rerun needs no cleanup: it
+simply writes another run folder.  Catalog views of the same names serve SQL.
 Old run folders are left in place for the operator's own retention policy.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class LayerRefreshError(RuntimeError):
-    """A layer could not be rebuilt; the previously published tables remain."""
+    """A layer could not be rebuilt; the previously published tables remain.
+
+    `table` is the one that failed, where that is known.
+    """
+
+    def __init__(self, message: str, table: str | None = None):
+        super().__init__(message)
+        self.table = table
+
+
+RUN_ENTRY = "published_at bigint, run string, table_name string, table_schema string"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -81,11 +98,28 @@ class Warehouse:
         )
         return db
 
+    def current(self, layer: str) -> dict[str, tuple[str, T.StructType]]:
+        """Path and schema of each table of the layer's latest complete run."""
+        try:
+            runs = self.spark.read.schema(RUN_ENTRY).parquet(f"{self.root}/{layer}/_runs")
+            latest = runs.agg(F.max(F.struct("published_at", "run")).alias("r")).first()["r"]
+            entries = runs.where(F.col("run") == latest["run"]).collect() if latest else []
+        except AnalysisException:  # nothing was published yet
+            return {}
+        return {
+            e["table_name"]: (f"{self.root}/{layer}/{e['run']}/{e['table_name']}", T.StructType.fromJson(json.loads(e["table_schema"])))
+            for e in entries
+        }
+
     def has(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(layer, table))
+        return table in self.current(layer)
 
     def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(layer, table))
+        """A table of the layer's latest complete run, whichever process published it."""
+        found = self.current(layer).get(table)
+        if found is None:
+            raise ValueError(f"the {layer} layer under {self.root} has no table {table}; run the step that builds it first")
+        return self.spark.read.schema(found[1]).parquet(found[0])
 
     def publish(
         self,
@@ -93,28 +127,34 @@ class Warehouse:
         tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
         partition_by: dict[str, list[str]] | None = None,
     ) -> dict[str, int]:
-        """Write all `tables` to a new run folder, then repoint the layer's views.
+        """Write all `tables` to a new run folder, then make that run the layer's current one.
 
         A table may be given as a function of the tables already written in this
         run (read back from storage), so a roll-up can be built from its written
         detail table.  Returns the row count of each written table.  Any failure
-        raises `LayerRefreshError` naming the layer, and no view is repointed.
+        raises `LayerRefreshError` naming the layer, and the layer stays as it was.
         """
         partition_by = partition_by or {}
-        run_dir = f"{self.root}/{layer}/run-{new_run_id()}"
+        run = f"run-{new_run_id()}"
+        run_dir = f"{self.root}/{layer}/{run}"
         paths = {name: f"{run_dir}/{name}" for name in tables}
         written: dict[str, DataFrame] = {}
+        schemas: dict[str, T.StructType] = {}
 
         def write(name: str, df: DataFrame) -> int:
+            schemas[name] = df.schema
             writer = df.write.mode("errorifexists")
             if name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(paths[name])
+            try:
+                writer.parquet(paths[name])
+            except Exception as exc:
+                raise LayerRefreshError(f"table {name}: {exc}", name) from exc
             # Row counts come from the Parquet footers; no data pages are read.
-            return self.spark.read.parquet(paths[name]).count()
+            return read_back(name).count()
 
         def read_back(name: str) -> DataFrame:
-            return self.spark.read.parquet(paths[name])
+            return self.spark.read.schema(schemas[name]).parquet(paths[name])
 
         counts: dict[str, int] = {}
         try:
@@ -132,13 +172,16 @@ class Warehouse:
                 counts[name] = write(name, build(written))
                 written[name] = read_back(name)
         except Exception as exc:
-            raise LayerRefreshError(f"Failed to refresh the {layer} layer: {exc}") from exc
+            raise LayerRefreshError(f"the {layer} layer could not be rebuilt: {exc}", getattr(exc, "table", None)) from exc
+        entries = [(time.time_ns(), run, name, schemas[name].json()) for name in tables]
+        self.spark.createDataFrame(entries, RUN_ENTRY).coalesce(1).write.mode("append").parquet(f"{self.root}/{layer}/_runs")
         self.ensure_database(layer)
         for name, path in paths.items():
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS "
-                f"SELECT * FROM parquet.`{quote_path(path)}`"
+            # A partitioned table without rows has no file to take the columns from.
+            rows = f"SELECT * FROM parquet.`{quote_path(path)}`" if counts[name] or name not in partition_by else (
+                "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schemas[name]) + " WHERE false"
             )
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {rows}")
         return {name: counts[name] for name in tables}
 
 

@@ -107,14 +107,14 @@ def test_ingest_header_only_file_with_unrelated_columns_is_empty(spark, scratch)
 
 def test_ingest_missing_directory(spark, scratch):
     wh = Warehouse(spark, f"{scratch}/wh", "ingest_nodir")
-    with pytest.raises(ValueError, match="does not exist"):
+    with pytest.raises(ValueError, match="nowhere"):
         pipeline.ingest(wh, f"{scratch}/nowhere")
 
 
 def test_ingest_missing_file_touches_nothing(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     wh = Warehouse(spark, f"{scratch}/wh", "ingest_nofile")
-    with pytest.raises(RuntimeError, match="CSV file not found"):
+    with pytest.raises(RuntimeError, match="is missing"):
         pipeline.ingest(wh, f"{scratch}/empty")
     assert not wh.has("bronze", "sales")
 
