@@ -1,19 +1,22 @@
-"""Data-quality profile of the raw extracts.
+"""Data quality: a profile of the raw extracts, and how well facts match their dimensions.
 
-Each table is scanned once: all per-column counts are aggregates of a single
-pass, and the one result row is unpivoted into one row per column.
+For the profile each table is scanned once: all per-column counts are
+aggregates of a single pass, and the one result row is unpivoted into one row
+per column.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.columns import PRODUCT_KEY
 from ..schemas import RAW_SCHEMAS
 from ..tables import raw_tables
+from . import silver
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -52,3 +55,54 @@ def data_quality_profile_table(tables: dict[str, DataFrame]) -> DataFrame:
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
     return data_quality_profile_table({name: raw.get(name) for name in RAW_SCHEMAS})
+
+
+def key_matches(fact: DataFrame, dimension: DataFrame, keys: dict[str, str]) -> DataFrame:
+    """Rows of `fact`, those without a dimension row, and those with several, as one row.
+
+    `keys` maps the fact's columns to the dimension's.  Both sides are counted
+    per key before they meet, so a key that most lines share is one row of the
+    join, and the scan reads only the key columns.  NULL matches nothing.
+    """
+    lines = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
+    members = dimension.groupBy(*(F.col(d).alias(f) for f, d in keys.items())).agg(F.count(F.lit(1)).alias("_members"))
+    joined = lines.join(members, list(keys), "left")
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_lines"))), F.lit(0)).cast("bigint")
+
+    return joined.agg(
+        total(F.lit(True)).alias("rows"),
+        total(F.col("_members").isNull()).alias("unmatched"),
+        total(F.col("_members") > 1).alias("multiplied"),
+    )
+
+
+def star_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each fact and dimension, the fact rows that a join would lose or repeat."""
+    raw = raw_tables(spark, data_dir)
+    products, stores = silver.listed_products(raw.price_list), silver.counted_stores(raw.stock_opening)
+    vendors = silver.vendor_names(raw.purchase_lines)
+    days = silver.dim_date_table(spark, raw.store_sales, raw.purchase_lines)
+    sales, purchases = silver.clean_sales_lines(raw.store_sales), silver.clean_purchase_lines(raw.purchase_lines)
+    inventory = silver.fact_inventory_table(raw.stock_opening, raw.stock_closing)
+    product, store = {c: c for c in PRODUCT_KEY}, {"store_id": "store_id"}
+    checks = [
+        ("fact_sales", sales, "dim_product", products, product),
+        ("fact_sales", sales, "dim_store", stores, store),
+        ("fact_sales", sales, "dim_vendor", vendors, {"vendor_no": "vendor_number"}),
+        ("fact_sales", sales, "dim_date", days, {"sales_date": "date_key"}),
+        ("fact_purchases", purchases, "dim_product", products, product),
+        ("fact_purchases", purchases, "dim_store", stores, store),
+        ("fact_purchases", purchases, "dim_vendor", vendors, {"vendor_number": "vendor_number"}),
+        ("fact_purchases", purchases, "dim_date", days, {"receiving_date": "date_key"}),
+        ("fact_inventory", inventory, "dim_product", products, product),
+        ("fact_inventory", inventory, "dim_store", stores, store),
+    ]
+    return reduce(
+        DataFrame.unionByName,
+        [
+            key_matches(fact, dimension, keys).select(F.lit(f).alias("fact"), F.lit(d).alias("dimension"), "*")
+            for f, fact, d, dimension, keys in checks
+        ],
+    )

@@ -112,9 +112,9 @@ def fact_inventory_table(opening: DataFrame, closing: DataFrame) -> DataFrame:
     )
 
 
-def dim_product_table(price_list: DataFrame) -> DataFrame:
+def listed_products(price_list: DataFrame) -> DataFrame:
     """Distinct price-list products; only the vendor name is trimmed."""
-    distinct = price_list.select(
+    return price_list.select(
         "brand",
         "description",
         "size",
@@ -123,15 +123,19 @@ def dim_product_table(price_list: DataFrame) -> DataFrame:
         "vendor_number",
         strip_spaces("vendor_name").alias("vendor_name"),
     ).distinct()
-    return dense_keys(distinct, "product_key")
 
 
-def dim_store_table(opening: DataFrame) -> DataFrame:
+def dim_product_table(price_list: DataFrame) -> DataFrame:
+    return dense_keys(listed_products(price_list), "product_key")
+
+
+def counted_stores(opening: DataFrame) -> DataFrame:
     """Stores as counted in the opening stock, with their trimmed city."""
-    distinct = opening.select(
-        F.col("store").alias("store_id"), strip_spaces("city").alias("city")
-    ).distinct()
-    return dense_keys(distinct, "store_key")
+    return opening.select(F.col("store").alias("store_id"), strip_spaces("city").alias("city")).distinct()
+
+
+def dim_store_table(opening: DataFrame) -> DataFrame:
+    return dense_keys(counted_stores(opening), "store_key")
 
 
 def vendor_names(purchases: DataFrame) -> DataFrame:

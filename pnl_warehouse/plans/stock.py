@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import PRODUCT_KEY, product_columns, valid_purchase, valid_sale
@@ -190,3 +190,113 @@ def merge_stock_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.for_source(spark, data_dir)
     wh.publish("silver", {"stock_latest": merged_stock_table(raw.stock_opening, raw.stock_closing)})
     return wh.table("silver", "stock_latest")
+
+
+def stockout_periods_table(opening: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    """Spans of days on which a stock item that had been in stock was used up.
+
+    Counts, receipts and sales become one change per item and day first, so
+    however many lines an item has, its window holds at most a year of days.
+    """
+
+    def changes(df: DataFrame, day: Column, units: Column) -> DataFrame:
+        return df.where(F.col("inventory_id").isNotNull()).select("inventory_id", day.alias("day"), units.cast("bigint").alias("units"))
+
+    before = F.lit(CALENDAR_START - dt.timedelta(days=1))
+    rows = (
+        changes(opening, before, F.col("on_hand"))
+        .unionByName(changes(purchases.where(valid_purchase() & _in_year("receiving_date")), F.col("receiving_date"), F.col("quantity")))
+        .unionByName(changes(sales.where(valid_sale() & _in_year("sales_date")), F.col("sales_date"), -F.col("sales_quantity")))
+    )
+    daily = rows.groupBy("inventory_id", "day").agg(F.coalesce(F.sum("units"), _zero()).alias("units"))
+    by_day = Window.partitionBy("inventory_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balances = daily.select(
+        "inventory_id",
+        "day",
+        F.sum("units").over(so_far).alias("balance"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(CALENDAR_END)).alias("until"),
+    )
+    runs_out = (F.col("balance") <= 0) & (F.lag("balance", 1, 0).over(by_day) > 0)
+    periods = balances.withColumn("_starts", runs_out.cast("int")).withColumn("_period", F.sum("_starts").over(so_far))
+    return (
+        periods.where((F.col("balance") <= 0) & (F.col("_period") > 0))
+        .groupBy("inventory_id", "_period")
+        .agg(F.min("day").alias("from_date"), F.max("until").alias("to_date"), F.min("balance").alias("lowest_balance"))
+        .select(
+            "inventory_id", "from_date", "to_date",
+            (F.date_diff("to_date", "from_date") + 1).alias("days"),
+            "lowest_balance",
+        )
+    )
+
+
+def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return stockout_periods_table(raw.stock_opening, raw.purchase_lines, raw.store_sales)
+
+
+def fifo_cost_table(opening: DataFrame, price_list: DataFrame, purchases: DataFrame, sales: DataFrame) -> DataFrame:
+    """Cost of the units sold per product and month, using up the oldest stock first.
+
+    Supply and sales are both laid out along one line of unit numbers per
+    product.  Every batch and every month ends somewhere on that line; between
+    two neighbouring ends all units come from one batch and go to one month.
+    Lines are summed per batch and per month first, so a product that sells a
+    large share of all lines is still a short line.
+    """
+    priced = opening.select(*product_columns(), "on_hand", F.lit(None).cast("decimal(12,4)").alias("price")).unionByName(
+        price_list.select(*product_columns(), F.lit(None).cast("int").alias("on_hand"), F.col("purchase_price").cast("decimal(12,4)").alias("price"))
+    )
+    on_shelf = priced.groupBy(*PRODUCT_KEY).agg(F.sum("on_hand").alias("units"), F.max("price").alias("price")).where("units > 0")
+    received = (
+        purchases.where(valid_purchase())
+        .select(*product_columns(), "quantity", F.col("receiving_date").alias("day"), F.col("purchase_price").cast("decimal(12,4)").alias("price"))
+        .groupBy(*PRODUCT_KEY, "day", "price")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    sold = (
+        sales.where(valid_sale())
+        .select(*product_columns(), "sales_quantity", "sales_dollars", F.trunc("sales_date", "month").alias("day"))
+        .groupBy(*PRODUCT_KEY, "day")
+        .agg(F.sum("sales_quantity").alias("units"), F.sum("sales_dollars").alias("revenue"))
+    )
+    # stage: 0 opening stock, 1 receipts, 2 months of sales
+    line = (
+        on_shelf.withColumn("stage", F.lit(0))
+        .unionByName(received.withColumn("stage", F.lit(1)), allowMissingColumns=True)
+        .unionByName(sold.withColumn("stage", F.lit(2)), allowMissingColumns=True)
+    )
+    is_sale = F.col("stage") == 2
+    in_order = Window.partitionBy(*PRODUCT_KEY).orderBy("stage", F.col("day").asc_nulls_last(), F.col("price").asc_nulls_last())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = line.withColumn(
+        "end", F.when(is_sale, F.sum(F.when(is_sale, F.col("units"))).over(so_far)).otherwise(F.sum(F.when(~is_sale, F.col("units"))).over(so_far))
+    )
+    along = Window.partitionBy(*PRODUCT_KEY).orderBy("end", "stage")
+    onward = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    pieces = ends.select(
+        *PRODUCT_KEY,
+        (F.col("end") - F.lag("end", 1, 0).over(along)).alias("piece"),
+        F.first(F.when(~is_sale, F.struct("price")), ignorenulls=True).over(onward).getField("price").alias("unit_cost"),
+        F.first(F.when(is_sale, F.struct("day")), ignorenulls=True).over(onward).alias("sale"),
+        F.when(is_sale, F.col("units")).alias("units"),
+        "revenue",
+    )
+    cost = F.col("piece").cast("decimal(15,0)") * F.col("unit_cost")
+    return (
+        pieces.where(F.col("sale").isNotNull())
+        .groupBy(*PRODUCT_KEY, "sale")
+        .agg(
+            F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.coalesce(F.sum(cost), F.lit(0)).cast("decimal(28,4)").alias("fifo_cost"),
+            F.coalesce(F.sum(F.when(F.col("unit_cost").isNull(), F.col("piece"))), _zero()).cast("bigint").alias("uncosted_units"),
+        )
+        .select(*PRODUCT_KEY, F.col("sale.day").alias("month"), "revenue", "units", "fifo_cost", "uncosted_units")
+    )
+
+
+def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return fifo_cost_table(raw.stock_opening, raw.price_list, raw.purchase_lines, raw.store_sales)
