@@ -95,18 +95,13 @@ def product_pnl_table(
     return product_pnl_from_totals(sales_totals(fact_sales), purchase_totals(fact_purchases), vendor_dim)
 
 
-def merge_sales_totals(totals: DataFrame) -> DataFrame:
-    """Combine partial `sales_totals` rows of the same product (exact, NULL-preserving)."""
-    merged = totals.groupBy(*PRODUCT_KEY).agg(
-        F.sum("total_revenue").alias("total_revenue"),
-        F.sum("total_qty_sold").alias("total_qty_sold"),
-        F.sum("total_excise_tax").alias("total_excise_tax"),
-        F.sum("_price_sum").alias("_price_sum"),
-        F.sum("_price_n").alias("_price_n"),
-        F.max("vendor_number").alias("vendor_number"),
-    )
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Combine partial `sales_totals` or `purchase_totals` rows of the same product (exact, NULL-preserving)."""
+    sums = [f for f in totals.schema if f.name not in (*PRODUCT_KEY, "vendor_number")]
     # Keep the partial sums' own types so stored totals stay one schema.
-    return merged.select(*[F.col(f.name).cast(f.dataType) for f in totals.schema.fields if f.name in merged.columns])
+    return totals.groupBy(*PRODUCT_KEY).agg(
+        *(F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums), F.max("vendor_number").alias("vendor_number")
+    )
 
 
 def product_pnl_from_totals(s: DataFrame, purchase_sums: DataFrame, vendor_dim: DataFrame) -> DataFrame:
