@@ -1,13 +1,14 @@
 """Connected components of a bipartite node-group graph.
 
 Nodes (for example vendors) are linked when they share a group (for example a
-product).  Every node starts labelled with itself; each round a group takes
-the smallest label of its nodes and each node the smallest label of its
-groups.  Rounds repeat until no label changes, so the result is exact whatever
-the graph's diameter.  Each round is two joins and two aggregations over the
-distinct edge list; the labels are checkpointed to the shared checkpoint
-folder every round, so the plan never grows with the round count and a lost
-executor only costs the current round.
+product).  Each group first becomes links from its nodes to its smallest one,
+so the rounds work on distinct links between nodes, however many groups there
+are.  Every node starts labelled with itself; each round it takes the smallest
+label among its neighbours', and the label of the node that its own label
+names, which shortens long chains by half.  Rounds repeat until no label
+changes, so the result is exact whatever the graph's diameter.  The labels are
+checkpointed to the shared checkpoint folder every round, so the plan never
+grows with the round count and a lost executor only costs the current round.
 """
 
 from __future__ import annotations
@@ -23,19 +24,18 @@ def connected_components(edges: DataFrame, node: str, group: str) -> DataFrame:
     spark = edges.sparkSession
     shared_root(spark)  # makes sure a reliable checkpoint folder is configured
     pairs = edges.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct()
-    pairs = pairs.checkpoint()
-    labels = pairs.select("node").distinct().select("node", F.col("node").alias("component"))
+    least = pairs.groupBy("group").agg(F.min("node").alias("least"))
+    links = pairs.join(least, "group").select("node", "least").distinct().checkpoint()
+    apart = links.where("node <> least")
+    both_ways = apart.toDF("node", "other").unionByName(apart.toDF("other", "node"))
+    labels = links.select("node").distinct().select("node", F.col("node").alias("component"))
     while True:
-        group_label = (
-            pairs.join(labels, "node").groupBy("group").agg(F.min("component").alias("_via"))
-        )
-        proposed = (
-            pairs.join(group_label, "group").groupBy("node").agg(F.min("_via").alias("_via"))
-        )
-        updated = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("_via"), F.col("component"))).alias("component"),
-            (F.col("_via") < F.col("component")).alias("_changed"),
+        of_other = labels.select(F.col("node").alias("other"), F.col("component").alias("_via"))
+        proposed = both_ways.join(of_other, "other").groupBy("node").agg(F.min("_via").alias("_via"))
+        of_label = labels.select(F.col("node").alias("component"), F.col("component").alias("_next"))
+        smallest = F.least("component", "_via", "_next")  # skips NULLs
+        updated = labels.join(proposed, "node", "left").join(of_label, "component", "left").select(
+            "node", smallest.alias("component"), (smallest < F.col("component")).alias("_changed")
         )
         # A reliable checkpoint cuts the lineage and survives a lost executor.
         updated = updated.checkpoint()

@@ -192,15 +192,20 @@ def invoice_po_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_cost_by_product_table(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Purchase cost per product plus each order's freight, spread by line value.
 
-    Order totals come from a partial aggregate per order, joined back to the
-    lines, rather than from a window over each order: a very large order is
-    then combined map-side and its lines can be split across tasks by the
-    adaptive skew-join handling.
+    Lines are summed per order and product before anything is joined, so a very
+    large order, or all the lines without an order number, meet the freight as
+    one row per product.
     """
-    valid = lines.where(valid_purchase()).select("po_number", *product_columns(), "dollars", "quantity")
+    valid = (
+        lines.where(valid_purchase())
+        .select("po_number", *product_columns(), "dollars", "quantity")
+        .groupBy("po_number", *PRODUCT_KEY)
+        .agg(F.sum("dollars").alias("dollars"), F.sum("quantity").alias("quantity"))
+    )
     freight = latest_invoices(invoices).select("po_number", F.col("freight").alias("_freight"))
     per_order = (
-        valid.groupBy("po_number")
+        valid.where(F.col("po_number").isNotNull())
+        .groupBy("po_number")
         .agg(F.sum("dollars").alias("_order_dollars"))
         .join(freight, "po_number", "left")
         .where((F.col("_order_dollars") > 0) & F.col("_freight").isNotNull())
@@ -208,14 +213,14 @@ def landed_cost_by_product_table(lines: DataFrame, invoices: DataFrame) -> DataF
     # Lines of orders without freight to share (or without an order number) keep 0.
     allocated = valid.join(per_order, "po_number", "left").withColumn(
         "_share",
-        F.coalesce(F.col("_freight") * F.col("dollars") / F.col("_order_dollars"), F.lit(0)),
+        F.coalesce((F.col("_freight") * F.col("dollars")).cast("double") / F.col("_order_dollars").cast("double"), F.lit(0.0)),
     )
     totals = allocated.groupBy(*PRODUCT_KEY).agg(
         F.sum("dollars").alias("purchase_dollars"),
         F.sum("_share").alias("_freight_sum"),
         F.sum("quantity").alias("units"),
     )
-    freight_d = F.col("_freight_sum").cast("double")
+    freight_d = F.col("_freight_sum")
     return totals.select(
         *PRODUCT_KEY,
         F.col("purchase_dollars").cast(MONEY_SUM).alias("purchase_dollars"),
