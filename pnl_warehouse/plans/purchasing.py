@@ -371,7 +371,7 @@ def purchase_price_vs_list_table(lines: DataFrame, price_list: DataFrame) -> Dat
         *PRODUCT_KEY,
         avg_paid.cast("double").alias("avg_paid"),
         cost,
-        F.when(cost != 0, ((avg_paid - cost) / cost * 100).cast("double")).alias("variance_pct"),
+        F.when(cost != 0, (avg_paid - cost).cast("double") / cost.cast("double") * 100).alias("variance_pct"),
     )
 
 
@@ -395,7 +395,7 @@ def sales_price_vs_list_table(sales: DataFrame, price_list: DataFrame) -> DataFr
         *PRODUCT_KEY,
         avg_price.cast("double").alias("avg_price"),
         price,
-        F.when(price != 0, ((price - avg_price) / price * 100).cast("double")).alias("discount_pct"),
+        F.when(price != 0, (price - avg_price).cast("double") / price.cast("double") * 100).alias("discount_pct"),
     )
 
 
