@@ -2,9 +2,10 @@
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  The field
 then labels the remaining words that hold digits or an at sign.  Neighbouring
-words share potentials, and so do distant words that are the same or differ only
-in punctuation; loopy message passing carries a label along these links, so a
-number that is recognised once in a document is recognised wherever it recurs.
+words share potentials, and so do distant words that are the same or belong to
+the same number, however it is grouped; loopy message passing carries a label
+along these links, so a number that is recognised once in a document is
+recognised wherever it recurs.
 
 The weights are fitted to what the patterns find in the whole corpus, by
 pseudo-likelihood.  That needs only how often each local situation occurs, which
@@ -37,6 +38,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT_OR_AT = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
 
+#: Characters or digits from which a repeat counts, digits that make one certain, and the most that are compared.
+LEAST, ENOUGH, LONGEST = 6, 9, 19
+#: What may stand between the groups of one number.
+SPACES, JOINTS = " \u00a0\u2009\u202f", ("", "-", "\u2013", "/")
+
 
 def luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -83,6 +89,8 @@ def shape(word: str) -> str:
 
 def tokens(text: str, good: list, bad: list) -> list[dict]:
     """The words that may be personal data: place, shape, what they repeat, and the pattern's label."""
+    # A number that is long enough and still failed its check is evidence against its kind.
+    bad = [(s, kind, e) for s, kind, e in bad if kind != 2 or len(re.sub(r"[^0-9]", "", text[s:e])) >= 12]
     out, last = [], {}
     for number, match in enumerate(WORD.finditer(text)):
         if not DIGIT_OR_AT.search(match.group()):
@@ -91,19 +99,89 @@ def tokens(text: str, good: list, bad: list) -> list[dict]:
         start = match.start() + match.group().find(word)
         end = start + len(word)
         label = next((kind + 1 for s, kind, e in good if s < end and start < e), 0)
-        # A number that is long enough and still failed its check is evidence against its kind.
-        failed = next((KINDS[kind] for s, kind, e in bad if s <= start and end <= e and (kind != 2 or e - s >= 12)), "") if not label else ""
-        letters = re.search(r"[^\W\d_]", word)
-        same = word.lower() if letters else re.sub(r"[^0-9]", "", word)
-        twin = last.get(same, -1) if len(same) >= 6 else -1
-        last[same] = len(out)
+        failed = next((kind + 1 for s, kind, e in bad if s <= start and end <= e), 0) if not label else 0
+        letters, twin = bool(re.search(r"[^\W\d_]", word)), -1
+        if letters and len(word) >= LEAST:
+            twin = last.get(word.lower(), -1)
+            last[word.lower()] = len(out)
         out.append({
-            "start": start, "end": end, "label": label, "shape": zlib.crc32(f"{failed}{shape(word)}".encode()) % SHAPES,
+            "start": start, "end": end, "label": label, "failed": failed, "letters": letters, "outline": shape(word),
             "next_to": bool(out) and out[-1]["number"] == number - 1, "twin": twin, "number": number,
         })
+    link_numbers(text, out)
+    # What all repeats of a word are known as: a phone number may well fail as a card number.
+    known, pairs = [t["label"] for t in out], [(t["twin"], i) for i, t in enumerate(out) if t["twin"] >= 0]
+    spreads = True
+    while spreads:
+        spreads = False
+        for a, b in (*reversed(pairs), *pairs):
+            if bool(known[a]) != bool(known[b]):
+                known[a] = known[b] = known[a] or known[b]
+                spreads = True
+    for i, t in enumerate(out):
+        failed = KINDS[t["failed"] - 1] if t["failed"] and known[i] in (0, t["failed"]) else ""
+        t["shape"] = zlib.crc32(f"{failed}{t['outline']}".encode()) % SHAPES
     return out
 
 
+def link_numbers(text: str, found: list[dict]) -> None:
+    """Make words without letters twins of those that hold the same digits of an earlier, equal number.
+
+    Neighbouring words are read as one number, and two numbers are equal if
+    their last digits are, since they may be grouped differently and have
+    another prefix (+44 20 7946 0958 and 020 7946 0958).  A number may end with
+    any word, so other numbers beside it don't hide it.  Nine equal digits are
+    enough; fewer must also begin a word in one of the two places, zeros aside.
+    The outline of a repeated number's words is how many digits are equal, which
+    is the same in all its forms.
+    """
+    digits, owner, begins = [], [], []  # of all numbers, with a space before each
+    last, reach = {}, [0] * len(found)
+    for i, t in enumerate(found):
+        if t["letters"]:
+            continue
+        word = text[t["start"] : t["end"]]
+        before = found[i - 1] if i else t
+        if not i or before["letters"] or "+" in word or text[before["end"] : t["start"]].strip(SPACES) not in JOINTS:
+            digits.append(" ")
+            owner.append(-1)
+            begins.append(False)
+        else:
+            t["next_to"] = True
+        own = re.sub(r"[^0-9]", "", word)
+        zeros = len(own) - len(own.lstrip("0"))
+        digits += own
+        owner += [i] * len(own)
+        begins += [k <= zeros for k in range(len(own))]
+        end, linked = len(digits), False
+        for size in (ENOUGH, LEAST):
+            key = "".join(digits[-size:])
+            if len(key) < size or " " in key:
+                continue
+            other = last.get(key, 0)
+            if other and end - other < size:  # overlaps itself
+                continue
+            last[key] = end
+            if not other or linked:
+                continue
+            length, most = size, min(LONGEST, end - other)
+            while length < most and digits[end - length - 1] == digits[other - length - 1] != " ":
+                length += 1
+            if size == ENOUGH or begins[end - length] or begins[other - length]:
+                linked = True
+                twins = {owner[at]: owner[at - end + other] for at in range(end - length, end)}
+                # Where one word here has the digits of several there, each of those is linked to it.
+                several = {owner[at - end + other]: owner[at] for at in range(end - length, end)}
+                several = {k: to for k, to in several.items() if k not in twins.values() and found[k]["twin"] < 0}
+                for k, to in (*twins.items(), *several.items()):
+                    if length > reach[k]:
+                        found[k]["twin"] = to
+                for k in {*twins, *twins.values(), *several}:
+                    if length > reach[k]:
+                        found[k]["outline"] = f"={length}"
+                        reach[k] = length
+
+
 def situations(found: list[dict]) -> list[int]:
     """Each token with the labels around it, as one number: shape, label, and those before, after and of its twins (5: none).
 
