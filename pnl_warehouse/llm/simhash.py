@@ -82,7 +82,12 @@ def close_links(values: np.ndarray, spent: np.ndarray, bits: int, half: int, rad
     into the block, `bits` the length of the rest.  Returns one link to a common
     root for each fingerprint that has a partner (pairs of indexes): this keeps
     every connection, and a block of close copies stays linear.
+
+    With an odd `radius`, two fingerprints may both be `half` flips from a
+    variant and too far apart.  One that is nearer to it is close to all others
+    that have the variant, and every close pair has a variant with such a one.
     """
+    spare = 2 * half - radius  # flips by which the nearer one must be nearer: 0 or 1
     pairs = [np.empty((0, 2), np.int64)]
 
     def match(owner: np.ndarray, low: np.ndarray, left: np.ndarray, bits: int) -> None:
@@ -94,19 +99,22 @@ def close_links(values: np.ndarray, spent: np.ndarray, bits: int, half: int, rad
                 ok = rest >= 0
                 match(owner[ok], low[ok] & np.uint64((1 << (bits - 1)) - 1), rest[ok], bits - 1)
             return
-        variants, owners = [], []
+        near, others = [], []
         for k in range(half + 1):
             of = left == k
-            variants.append((low[of, None] ^ flips(bits, k)).ravel())
-            owners.append(np.repeat(owner[of], counts[k]))
-        variants, owners = np.concatenate(variants), np.concatenate(owners)
+            first = counts[k - spare] if k >= spare else 0  # flips are in order of their number of bits
+            for part, some in ((near, flips(bits, k)[:first]), (others, flips(bits, k)[first:])):
+                part.append(((low[of, None] ^ some).ravel(), np.repeat(owner[of], len(some))))
+        variants, owners = (np.concatenate(x) for x in zip(*near, *others))
         order = np.argsort(variants, kind="stable")
         variants = variants[order]
         same = np.flatnonzero(variants[1:] == variants[:-1])
         if len(same):
-            a, b = owners[order[same]], owners[order[same + 1]]
-            far = np.bitwise_count(values[a] ^ values[b]) > radius
-            pairs.append(np.unique(np.stack([a, b], 1)[~far], axis=0))
+            # The first owner of each variant, which is a near one if there is any.
+            starts = np.where(np.diff(same, prepend=-2) > 1, np.arange(len(same)), 0)
+            first = order[same[np.maximum.accumulate(starts)]]
+            ok = first < sum(len(v) for v, _ in near)
+            pairs.append(np.unique(np.stack([owners[first], owners[order[same + 1]]], 1)[ok], axis=0))
 
     low = values & np.uint64((1 << bits) - 1)
     match(np.arange(len(values)), low, half - spent, bits)

@@ -61,11 +61,25 @@ def test_close_links_connect_every_close_pair(monkeypatch, at_once):
     )
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 5])
+def test_close_links_are_whole_for_every_radius(radius):
+    rng = random.Random(radius)
+    tables = [[0b000, 0b100, 0b011, 0b001]] + [rng.sample(range(1 << 12), rng.choice([20, 60, 300]) >> radius // 2) for _ in range(40)]
+    for table in tables:
+        values = np.array(table, np.uint64)
+        links = simhash.close_links(values, np.zeros(len(values), np.int64), 12, (radius + 1) // 2, radius)
+        near = [(a, b) for a in range(len(table)) for b in range(a) if (table[a] ^ table[b]).bit_count() <= radius]
+        assert components_of(len(table), links.tolist()) == components_of(len(table), near)
+
+
 def components_of(n, links):
     label = list(range(n))
     for _ in range(n):
+        before = list(label)
         for a, b in links:
             label[a] = label[b] = min(label[a], label[b])
+        if label == before:
+            break
     return label
 
 
