@@ -18,10 +18,25 @@ from pyspark.sql.types import StringType
 from .storage import stored
 
 
-def ordinal(value: Column, shared: int = 0) -> Column:
-    """A string as a number in the same order, by the seven bytes after the first `shared` ones."""
-    part = F.rpad(F.hex(F.substring(value.cast("binary"), shared + 1, 7)), 14, "0")
-    return F.conv(part, 16, 10).cast("long")
+def text_cuts(df: DataFrame, dim: str, parts: int) -> list[str]:
+    """The values of a text column at which `parts` runs of equally many rows meet; a frequent value is there repeatedly.
+
+    Whole values are ranked, each with its number of rows.  The ranks are added
+    up within range partitions, and then the partitions' sizes.
+    """
+    counts = df.where(F.col(dim).isNotNull()).groupBy(F.col(dim).alias("value")).agg(F.count("*").alias("_n"))
+    counts = stored(counts.repartitionByRange("value").withColumn("_part", F.spark_partition_id()), "values")
+    sizes = counts.groupBy("_part").agg(F.sum("_n").alias("_n"))
+    total = sizes.agg(F.sum("_n")).first()[0]
+    if not total:
+        return []
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part").select("value", "_n", upto.alias("_upto"))
+    # Cut i is the first value up to which there are at least i / parts of the rows.
+    passed = [F.least(F.floor(rows * parts / total), F.lit(parts - 1)) for rows in (F.col("_upto") - F.col("_n"), F.col("_upto"))]
+    found = ranked.select("value", (passed[1] - passed[0]).alias("times")).where("times > 0").collect()
+    return [r.value for r in found for _ in range(r.times)]
 
 
 def cells(df: DataFrame, dims: list[str], bits: int) -> list[Column]:
@@ -30,24 +45,20 @@ def cells(df: DataFrame, dims: list[str], bits: int) -> list[Column]:
     A frequent value spans several quantiles and moves those after it on by as
     many cells, so dimensions of few values use the whole range too.
     """
+    parts = 1 << bits
     text = [isinstance(df.schema[d].dataType, StringType) for d in dims]
-    ends = df.agg(*(f(F.col(d).cast("string")).alias(f"{n}{k}") for k, d in enumerate(dims) for n, f in (("low", F.min), ("high", F.max)))).first()
-    numbers = []
-    for k, (d, is_text) in enumerate(zip(dims, text)):
-        low, high = (ends[f"{n}{k}"] or "" for n in ("low", "high"))
-        a, b = low.encode(), high.encode()
-        # What the smallest and the largest string begin with, all of them do.
-        shared = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-        numbers.append(ordinal(F.col(d), shared) if is_text else F.col(d).cast("double"))
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*(F.percentile_approx(n, steps, 10_000).alias(f"c{k}") for k, n in enumerate(numbers))).first()
-
-    def cell(number: Column, found: list | None) -> Column:
-        if not found:  # no row has a value
+    values = [F.col(d) if is_text else F.col(d).cast("double") for d, is_text in zip(dims, text)]
+    steps = [i / parts for i in range(1, parts)]
+    numbers = [F.percentile_approx(v, steps, 10_000).alias(f"c{k}") for k, v in enumerate(values) if not text[k]]
+    found = df.agg(*numbers).first() if numbers else {}
+    cuts = [text_cuts(df, d, parts) if text[k] else found[f"c{k}"] for k, d in enumerate(dims)]
+
+    def cell(value: Column, cuts: list | None) -> Column:
+        if not cuts:  # no row has a value
             return F.lit(0)
-        return F.when(number.isNull(), 0).otherwise(F.size(F.filter(F.lit(sorted(found)), lambda c: c <= number)))
+        return F.when(value.isNull(), 0).otherwise(F.size(F.filter(F.lit(sorted(cuts)), lambda c: c <= value)))
 
-    return [cell(n, cuts[k]) for k, n in enumerate(numbers)]
+    return [cell(v, c) for v, c in zip(values, cuts)]
 
 
 def hilbert_index(cell: list[Column], bits: int) -> Column:

@@ -101,6 +101,16 @@ def test_hilbert_neighbours_touch(spark, dims, bits):
     assert all(sum(abs(a[k] - b[k]) for k in range(dims)) == 1 for a, b in zip(rows, rows[1:]))
 
 
+def test_long_texts_with_a_common_beginning_are_told_apart(spark):
+    sources = [f"https://www.example.org/{k:02d}" for k in range(16)]
+    rows = [(k, sources[k % 16]) for k in range(1600)] + [(2000, "a"), (2001, None), (2002, "zebra")]
+    df = spark.createDataFrame(rows, "doc_id long, source string").repartition(6)
+    assert sorted(hilbert.text_cuts(df.where("doc_id < 1600"), "source", 8)) == sources[1:15:2]
+    assert hilbert.text_cuts(df.where("doc_id = 2001"), "source", 8) == []
+    sharded = hilbert.curve_shards(df, ["source"], ["doc_id"], 16)
+    assert sharded.select("shard", "source").distinct().groupBy("shard").count().agg(F.max("count")).first()[0] <= 4
+
+
 def test_shards_are_even_and_narrow(spark):
     docs = docs_frame(spark, odd_texts() + [(k, prose(k % 50, k)) for k in range(20, 200)]).withColumn("lang", F.when(F.col("doc_id") % 5 > 0, "en"))
     got = hilbert.curve_shards(docs, ["lang", "source", "n_chars"], ["doc_id"], 7).toPandas()
