@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, exact_dedup, hilbert, packing, passages, personal_data as private, simhash, token_archive, toxicity, web_archive
+from . import decontaminate, exact_dedup, hilbert, lexical_search, packing, passages, personal_data as private, simhash, spelling
+from . import token_archive, toxicity, url_rules, web_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +88,29 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back, by way of the capture index, from web archives of all of them."""
     directory = web_archive.write_index(web_archive.write_archive(table(spark, data_dir, "pages")))
     return web_archive.read_archive(directory).drop("url", "html")
+
+
+#: Which sites' pages are wanted: host, beginning of the path, verdict.
+SITE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with the listed URL that covers its address, and whether it may stay."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(table(spark, data_dir, "pages"), rules)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, among all documents."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents, with simulated typing errors, and the more frequent word it is probably a variant of."""
+    return spelling.spelling_variants(table(spark, data_dir, "documents"), slip=97)
