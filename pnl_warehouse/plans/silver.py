@@ -184,11 +184,11 @@ def dim_date_table(
     end: dt.date = CALENDAR_END,
 ) -> DataFrame:
     """The calendar start..end plus every other day the fact dates use."""
-    used = [sales.select(F.col(c).alias("day")) for c in SALES_DATE_COLUMNS]
-    used += [purchases.select(F.col(c).alias("day")) for c in PURCHASE_DATE_COLUMNS]
     days = calendar_days(spark, start, end)
-    for frame in used:
-        days = days.unionByName(frame.where(F.col("day").isNotNull()))
+    for frame, columns in ((sales, SALES_DATE_COLUMNS), (purchases, PURCHASE_DATE_COLUMNS)):
+        # Each table is scanned once for all of its dates.
+        used = frame.select(F.explode(F.array_distinct(F.array(*columns))).alias("day"))
+        days = days.unionByName(used.where(F.col("day").isNotNull()))
     return calendar_attributes(days.distinct())
 
 
@@ -199,14 +199,19 @@ def silver_tables(
     closing: DataFrame,
     purchases: DataFrame,
     price_list: DataFrame,
+    only: list[str] | None = None,
 ) -> dict[str, DataFrame]:
-    """All seven silver tables, in publish order."""
-    return {
-        "dim_product": dim_product_table(price_list),
-        "dim_store": dim_store_table(opening),
-        "dim_vendor": dim_vendor_table(purchases),
-        "dim_date": dim_date_table(spark, sales, purchases),
-        "fact_sales": fact_sales_table(sales),
-        "fact_purchases": fact_purchases_table(purchases),
-        "fact_inventory": fact_inventory_table(opening, closing),
+    """The seven silver tables in publish order, or those named in `only`."""
+    builders = {
+        "dim_product": lambda: dim_product_table(price_list),
+        "dim_store": lambda: dim_store_table(opening),
+        "dim_vendor": lambda: dim_vendor_table(purchases),
+        "dim_date": lambda: dim_date_table(spark, sales, purchases),
+        "fact_sales": lambda: fact_sales_table(sales),
+        "fact_purchases": lambda: fact_purchases_table(purchases),
+        "fact_inventory": lambda: fact_inventory_table(opening, closing),
     }
+    unknown = sorted(set(only or []) - set(builders))
+    if unknown:
+        raise ValueError(f"unknown silver tables {unknown}")
+    return {name: build() for name, build in builders.items() if only is None or name in only}

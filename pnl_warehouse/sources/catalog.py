@@ -4,19 +4,25 @@ Tables live as Parquet under one shared root folder, which defaults to the
 cluster's ``spark.checkpoint.dir`` so every executor (and a later session) can
 reach it.  Each layer (bronze, silver, gold) is a catalog database of views.
 
-A layer refresh writes every table of the layer into a fresh run folder first.
-Only when all of them are written is the run entered in the layer's list of
-runs, as one file; readers follow the latest entry, so a layer changes as a
-whole, and a later process finds it without any catalog.  A refresh that fails
-halfway leaves the previous tables readable, and a rerun needs no cleanup: it
-simply writes another run folder.  Catalog views of the same names serve SQL.
-Old run folders are left in place for the operator's own retention policy.
+A refresh writes its tables into a fresh run folder first.  Only when all of
+them are written is the run entered in the layer's list of runs, as one file.
+Each table follows the latest run that wrote it.  So the tables of one run
+change together, all others stay as they were, and runs that rebuild different
+tables at the same time both count.  A later process finds the layer without
+any catalog.  A refresh that fails halfway leaves the previous tables readable,
+and a rerun needs no cleanup: it simply writes another run folder.  Old run
+folders are left in place for the operator's own retention policy.
+
+Catalog views of the same names serve SQL.  They are switched one after the
+other, so an SQL reader may for a moment see tables of two runs; `Warehouse.tables`
+never does.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -24,10 +30,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 
 class LayerRefreshError(RuntimeError):
     """A layer could not be rebuilt; the previously published tables remain.
@@ -98,28 +106,35 @@ class Warehouse:
         )
         return db
 
-    def current(self, layer: str) -> dict[str, tuple[str, T.StructType]]:
-        """Path and schema of each table of the layer's latest complete run."""
+    def entries(self, layer: str) -> list[Row]:
+        """For each table of the layer the entry of the latest run that wrote it."""
         try:
             runs = self.spark.read.schema(RUN_ENTRY).parquet(f"{self.root}/{layer}/_runs")
-            latest = runs.agg(F.max(F.struct("published_at", "run")).alias("r")).first()["r"]
-            entries = runs.where(F.col("run") == latest["run"]).collect() if latest else []
+            latest = F.max(F.struct("published_at", "run", "table_schema")).alias("e")
+            return runs.groupBy("table_name").agg(latest).select("table_name", "e.*").collect()
         except AnalysisException:  # nothing was published yet
-            return {}
+            return []
+
+    def current(self, layer: str) -> dict[str, tuple[str, T.StructType]]:
+        """Path and schema of each table of the layer."""
         return {
             e["table_name"]: (f"{self.root}/{layer}/{e['run']}/{e['table_name']}", T.StructType.fromJson(json.loads(e["table_schema"])))
-            for e in entries
+            for e in self.entries(layer)
         }
 
     def has(self, layer: str, table: str) -> bool:
         return table in self.current(layer)
 
+    def tables(self, layer: str, names: list[str]) -> dict[str, DataFrame]:
+        """Tables of the layer as they are at one moment, whichever processes published them."""
+        current = self.current(layer)
+        missing = [name for name in names if name not in current]
+        if missing:
+            raise ValueError(f"the {layer} layer under {self.root} has no table {', '.join(missing)}; run the step that builds it first")
+        return {name: self.spark.read.schema(current[name][1]).parquet(current[name][0]) for name in names}
+
     def table(self, layer: str, table: str) -> DataFrame:
-        """A table of the layer's latest complete run, whichever process published it."""
-        found = self.current(layer).get(table)
-        if found is None:
-            raise ValueError(f"the {layer} layer under {self.root} has no table {table}; run the step that builds it first")
-        return self.spark.read.schema(found[1]).parquet(found[0])
+        return self.tables(layer, [table])[table]
 
     def publish(
         self,
@@ -127,13 +142,16 @@ class Warehouse:
         tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
         partition_by: dict[str, list[str]] | None = None,
     ) -> dict[str, int]:
-        """Write all `tables` to a new run folder, then make that run the layer's current one.
+        """Write all `tables` to a new run folder, then make them the layer's current ones.
 
         A table may be given as a function of the tables already written in this
         run (read back from storage), so a roll-up can be built from its written
         detail table.  Returns the row count of each written table.  Any failure
         raises `LayerRefreshError` naming the layer, and the layer stays as it was.
+        The layer's other tables stay in any case.  If another run replaced one of
+        `tables` in the meantime, this later one counts, and a warning says so.
         """
+        before = {e["table_name"]: (e["published_at"], e["run"]) for e in self.entries(layer)}
         partition_by = partition_by or {}
         run = f"run-{new_run_id()}"
         run_dir = f"{self.root}/{layer}/{run}"
@@ -173,7 +191,13 @@ class Warehouse:
                 written[name] = read_back(name)
         except Exception as exc:
             raise LayerRefreshError(f"the {layer} layer could not be rebuilt: {exc}", getattr(exc, "table", None)) from exc
-        entries = [(time.time_ns(), run, name, schemas[name].json()) for name in tables]
+        now = {e["table_name"]: (e["published_at"], e["run"]) for e in self.entries(layer)}
+        for name in tables:
+            if now.get(name) != before.get(name):
+                log.warning("table %s of the %s layer was replaced by another run while this one rebuilt it", name, layer)
+        # Later than every run seen so far, even if another machine's clock is ahead.
+        published = max(time.time_ns(), *(at + 1 for at, _ in now.values()), 0)
+        entries = [(published, run, name, schemas[name].json()) for name in tables]
         self.spark.createDataFrame(entries, RUN_ENTRY).coalesce(1).write.mode("append").parquet(f"{self.root}/{layer}/_runs")
         self.ensure_database(layer)
         for name, path in paths.items():
@@ -198,7 +222,7 @@ def append_table(df: DataFrame, table: str) -> None:
         target_columns = spark.table(table).columns
         df.select(*target_columns).write.mode("append").saveAsTable(table)
     except Exception as exc:
-        raise RuntimeError(f"Failed to load table {table}: {exc}") from exc
+        raise RuntimeError(f"appending to {table} did not succeed: {exc}") from exc
 
 
 def refresh_table(df: DataFrame, database: str, table: str, location: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 import subprocess
 import sys
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
@@ -45,6 +47,55 @@ def test_a_failed_silver_refresh_names_the_layer(spark, scratch):
         pipeline.refresh_silver(Warehouse(spark, scratch, "nothing_stored"))
 
 
+def test_publishing_some_tables_keeps_the_others(spark, scratch):
+    for table in RAW_SCHEMAS:
+        rows = {
+            "store_sales": [{"brand": 1, "description": "Gin", "size": "1L", "sales_quantity": 5, "sales_dollars": Decimal(9), "sales_date": day("2016-02-01")}],
+            "purchase_lines": [{"brand": 1, "vendor_number": 3, "vendor_name": "V", "quantity": 1, "dollars": Decimal(2)}],
+            "stock_opening": [{"store": 1, "city": "X"}],
+        }
+        raw_frame(spark, table, rows.get(table, [])).write.parquet(f"{scratch}/{table}.parquet")
+    pipeline.refresh_silver_layer(spark, scratch)
+    assert pipeline.dim_store(spark, scratch).count() == 1
+    wh = pipeline.warehouse_for(spark, scratch)
+    assert set(wh.current("silver")) == set(pipeline.SILVER_TABLES)
+    assert {r["table_name"]: r["rows"] for r in pipeline.refresh_gold(wh).collect()} == {"product_pnl": 1, "brand_pnl": 1}
+
+
+def test_simultaneous_runs_both_count_and_clashes_are_reported(spark, scratch, caplog):
+    wh = Warehouse(spark, scratch, "together")
+    wh.publish("gold", {name: spark.range(1) for name in "abc"})
+    started, others = threading.Event(), threading.Event()
+
+    def slow(written):
+        started.set()
+        others.wait(60)  # the other runs publish while this one is under way
+        return spark.range(3)
+
+    with ThreadPoolExecutor() as pool:
+        first = pool.submit(wh.publish, "gold", {"a": slow})
+        started.wait(60)
+        Warehouse(spark, scratch, "together").publish("gold", {"b": spark.range(2)})
+        others.set()
+        first.result()
+    assert [wh.table("gold", name).count() for name in "abc"] == [3, 2, 1] and not caplog.records
+
+    def clash(written):
+        Warehouse(spark, scratch, "together").publish("gold", {"c": spark.range(8)})
+        return spark.range(9)
+
+    wh.publish("gold", {"c": clash})
+    assert wh.table("gold", "c").count() == 9 and "replaced by another run" in caplog.text
+
+
+def test_a_file_without_header_is_an_error(spark, scratch):
+    write(f"{scratch}/empty.csv", "")
+    write(f"{scratch}/header.csv", "a,b\n")
+    with pytest.raises(ValueError, match="empty.csv"):
+        csv_scan(spark, f"{scratch}/empty.csv")
+    assert csv_scan(spark, f"{scratch}/header.csv").count() == 0
+
+
 def test_empty_partitioned_table_is_published(spark, scratch):
     wh = Warehouse(spark, scratch, "empty_parts")
     assert wh.publish("gold", {"t": spark.createDataFrame([], "a int, m int")}, {"t": ["m"]}) == {"t": 0}

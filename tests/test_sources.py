@@ -150,7 +150,7 @@ def test_append_table_appends_by_name(spark, scratch):
 def test_append_table_write_failure_is_a_load_failure(spark, scratch):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS append_f LOCATION '{scratch}/append_f'")
     spark.createDataFrame([], "a bigint").write.saveAsTable("append_f.t")
-    with pytest.raises(RuntimeError, match="Failed to load table"):
+    with pytest.raises(RuntimeError, match="append_f.t"):
         append_table(spark.createDataFrame([("x",)], "other string"), "append_f.t")
 
 
