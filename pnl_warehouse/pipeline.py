@@ -479,3 +479,12 @@ def monthly_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, excise and purchase spend per calendar month."""
     raw = raw_tables(spark, data_dir)
     return gold.monthly_pnl_table(silver.clean_sales_lines(raw.store_sales), silver.clean_purchase_lines(raw.purchase_lines))
+
+
+def distinct_products_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct products per store in every span of months, from monthly sketches stored as a gold table."""
+    from .plans import spans
+
+    wh = warehouse_for(spark, data_dir)
+    wh.publish("gold", {"store_month_products": spans.monthly_product_sketches(raw_tables(spark, data_dir).store_sales)})
+    return spans.products_by_span(wh.table("gold", "store_month_products"))

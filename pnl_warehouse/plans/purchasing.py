@@ -9,6 +9,8 @@ one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -453,3 +455,43 @@ def vendor_scorecard_table(lines: DataFrame, invoices: DataFrame) -> DataFrame:
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
     return vendor_scorecard_table(raw.purchase_lines, raw.vendor_invoices)
+
+
+# ---------------------------------------------------------------- what is owed
+
+
+def month_end_payables_table(purchases: DataFrame, invoices: DataFrame, year: int = 2016) -> DataFrame:
+    """What is owed to each vendor at every month end of `year`.
+
+    An order is unpaid from its invoice date until it is paid.  Before that, and
+    without an invoice, it is unbilled from the day its first goods arrived.
+    """
+    lines = (
+        purchases.where(valid_purchase() & F.col("po_number").isNotNull())
+        .groupBy("po_number")
+        .agg(F.sum("dollars").alias("goods"), F.min("receiving_date").alias("received"), F.min("vendor_number").alias("_buyer_vendor"))
+    )
+    invoiced = latest_invoices(invoices).select(
+        "po_number", "vendor_number", "invoice_date", "pay_date", F.lit(True).alias("_invoiced"),
+        (F.coalesce("dollars", F.lit(0)) + F.coalesce("freight", F.lit(0))).alias("billed"),
+    )
+    orders = lines.join(invoiced, "po_number", "full_outer")
+    ends = F.lit([dt.date(year + (m == 12), m % 12 + 1, 1) - dt.timedelta(days=1) for m in range(1, 13)])
+    no = F.lit(False)
+    unpaid = lambda day: F.coalesce(F.col("invoice_date") <= day, no) & F.coalesce(F.col("pay_date") > day, F.lit(True))
+    unbilled = lambda day: F.coalesce(F.col("invoice_date") > day, F.lit(True)) & F.coalesce(F.col("received") <= day, no)
+    # An order appears only at the month ends at which it is owed.
+    owed = orders.withColumn("month_end", F.explode(F.filter(ends, lambda day: unpaid(day) | unbilled(day)))).withColumn("_unpaid", unpaid(F.col("month_end")))
+    total = lambda condition, amount: F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0)).cast(MONEY_SUM)
+    return owed.groupBy("month_end", F.when(F.col("_invoiced"), F.col("vendor_number")).otherwise(F.col("_buyer_vendor")).alias("vendor_number")).agg(
+        F.count_if("_unpaid").alias("unpaid_orders"),
+        total(F.col("_unpaid"), "billed").alias("unpaid"),
+        F.count_if(~F.col("_unpaid")).alias("unbilled_orders"),
+        total(~F.col("_unpaid"), "goods").alias("unbilled"),
+        F.min(F.when(F.col("_unpaid"), F.col("invoice_date"))).alias("oldest_invoice"),
+    )
+
+
+def month_end_payables(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return month_end_payables_table(raw.purchase_lines, raw.vendor_invoices)

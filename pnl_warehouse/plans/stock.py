@@ -300,3 +300,42 @@ def fifo_cost_table(opening: DataFrame, price_list: DataFrame, purchases: DataFr
 def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
     return fifo_cost_table(raw.stock_opening, raw.price_list, raw.purchase_lines, raw.store_sales)
+
+
+def replenishment_plan_table(
+    sales: DataFrame, purchases: DataFrame, closing: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END
+) -> DataFrame:
+    """What to reorder, so that stock and open orders cover the busiest delivery time that an item has seen.
+
+    The delivery time is the longest that the item ever took to arrive.  Units
+    sold within so many days are a running sum in which each day's sales are
+    added, and taken off again once they are that old: one sort per item,
+    whatever its delivery time.
+    """
+    bought = purchases.where(valid_purchase() & F.col("inventory_id").isNotNull())
+    known = F.col("vendor_number").isNotNull() & F.col("receiving_date").isNotNull()
+    ordered = bought.groupBy("inventory_id").agg(
+        F.greatest(F.max(F.datediff("receiving_date", "po_date")), F.lit(1)).alias("lead_days"),
+        F.max(F.datediff("receiving_date", "po_date")).alias("_measured"),
+        F.coalesce(F.sum(F.when((F.col("po_date") <= F.lit(end)) & (F.col("receiving_date") > F.lit(end)), F.col("quantity"))), _zero()).alias("on_order"),
+        F.max(F.when(known, F.struct("receiving_date", (-F.col("vendor_number")).alias("v")))).alias("_last"),
+    ).where("_measured is not null").select("inventory_id", "lead_days", "on_order", (-F.col("_last.v")).alias("vendor_number"))
+    daily = sales.where(valid_sale() & _in_year("sales_date", start, end)).groupBy("inventory_id", "sales_date").agg(F.sum("sales_quantity").alias("units"))
+    changes = daily.join(ordered.select("inventory_id", "lead_days"), "inventory_id").select(
+        "inventory_id",
+        F.inline(F.array(
+            F.struct(F.col("sales_date").alias("day"), F.col("units").alias("change")),
+            F.struct(F.date_add("sales_date", F.col("lead_days")).alias("day"), (-F.col("units")).alias("change")),
+        )),
+    )
+    recent = F.sum("change").over(Window.partitionBy("inventory_id").orderBy("day"))  # all changes of a day count at once
+    needed = changes.select("inventory_id", recent.alias("units")).groupBy("inventory_id").agg(F.max("units").alias("needed"))
+    counted = closing.groupBy("inventory_id").agg(F.greatest(F.coalesce(F.sum("on_hand"), _zero()), _zero()).alias("on_hand"))
+    plan = ordered.join(needed, "inventory_id").join(counted, "inventory_id", "left").withColumn("on_hand", F.coalesce("on_hand", _zero()))
+    plan = plan.withColumn("order_units", F.col("needed") - F.col("on_hand") - F.col("on_order"))
+    return plan.where("order_units > 0").select("inventory_id", "vendor_number", "lead_days", "needed", "on_hand", "on_order", "order_units")
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return replenishment_plan_table(raw.store_sales, raw.purchase_lines, raw.stock_closing)

@@ -109,7 +109,7 @@ class Warehouse:
     def entries(self, layer: str) -> list[Row]:
         """For each table of the layer the entry of the latest run that wrote it."""
         try:
-            runs = self.spark.read.schema(RUN_ENTRY).parquet(f"{self.root}/{layer}/_runs")
+            runs = self.spark.read.schema(RUN_ENTRY).option("recursiveFileLookup", True).parquet(f"{self.root}/{layer}/_runs")
             latest = F.max(F.struct("published_at", "run", "table_schema")).alias("e")
             return runs.groupBy("table_name").agg(latest).select("table_name", "e.*").collect()
         except AnalysisException:  # nothing was published yet
@@ -198,7 +198,8 @@ class Warehouse:
         # Later than every run seen so far, even if another machine's clock is ahead.
         published = max(time.time_ns(), *(at + 1 for at, _ in now.values()), 0)
         entries = [(published, run, name, schemas[name].json()) for name in tables]
-        self.spark.createDataFrame(entries, RUN_ENTRY).coalesce(1).write.mode("append").parquet(f"{self.root}/{layer}/_runs")
+        # In a folder of its own: simultaneous appends to one folder would remove each other's unfinished files.
+        self.spark.createDataFrame(entries, RUN_ENTRY).coalesce(1).write.parquet(f"{self.root}/{layer}/_runs/{run}")
         self.ensure_database(layer)
         for name, path in paths.items():
             # A partitioned table without rows has no file to take the columns from.
