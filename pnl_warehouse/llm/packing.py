@@ -138,18 +138,20 @@ PIECES = pa.schema([
 ])
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", special_as_text: bool = False
+) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     `vocabulary` is the path of a byte-level BPE file that every worker can
-    read.  Each document is its ids and `end_id`; only longer ones than
+    read; see `tokens.encoder` for `special_as_text`.  Each document is its ids and `end_id`; only longer ones than
     `capacity` are cut.  A null or empty text is just `end_id`.  Rows are packed
     one by one, so repeated rows and identifiers keep their own places.  An
     empty table gives an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = encoder(vocabulary).encode, TaskContext.get().partitionId()
+        encode, task = encoder(vocabulary, special_as_text).encode, TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
             owners, rows = [], []

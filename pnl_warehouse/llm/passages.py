@@ -14,11 +14,16 @@ its edges.  The graph is compacted:
 
 The source coordinates of each document's nodes then say which of its windows an
 earlier document has, to the word.
+
+Texts are compared by hashes of their words, never letter by letter.  These hashes
+depend on a secret that every run draws anew, and different short words never
+share one.  So nobody can write a text whose words are taken for others.
 """
 
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +37,32 @@ from .text import WORD_BASE, Words, hash_words, mix, range_hashes, text_blocks
 PLACE = np.uint64((1 << 28) - 1)  # low bits of a sliding minimum that hold its place
 
 
+def secret_words(data: np.ndarray, offsets: np.ndarray, secret: int) -> Words:
+    """Words of the block's texts with 64-bit hashes that depend on `secret`.
+
+    Words of up to 7 bytes are their own number, shuffled; longer ones get a
+    keyed cryptographic digest.
+    """
+    words = hash_words(data, offsets)
+    sizes = words.ends - words.starts
+    numbers = sizes.astype(np.uint64) << np.uint64(56)
+    for place in range(min(7, int(sizes.max(initial=0)))):
+        some = np.flatnonzero(sizes > place)
+        numbers[some] |= data[words.starts[some] + place].astype(np.uint64) << np.uint64(8 * place)
+    hashes = mix(numbers ^ np.uint64(secret))
+    raw, key, known = data.tobytes(), secret.to_bytes(8, "little"), {}
+    long = np.flatnonzero(sizes > 7)
+    digests = []
+    for start, end in zip(words.starts[long].tolist(), words.ends[long].tolist()):
+        word = raw[start:end]
+        digest = known.get(word)
+        if digest is None:
+            digest = known[word] = hashlib.blake2b(word, digest_size=8, key=key).digest()
+        digests.append(digest)
+    hashes[long] = np.frombuffer(b"".join(digests), np.uint64)
+    return words._replace(hashes=hashes)
+
+
 def window_anchors(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all windows within one text, each one's anchor, and the hash of every `gram` words of the block."""
     n = len(words.hashes)
@@ -55,7 +86,7 @@ NODES = pa.schema([
 ])
 
 
-def graph_nodes(texts: pa.Array, window: int, gram: int) -> Iterator[tuple[np.ndarray, pa.Table]]:
+def graph_nodes(texts: pa.Array, window: int, gram: int, secret: int) -> Iterator[tuple[np.ndarray, pa.Table]]:
     """For blocks of texts: each anchor's text, and the anchors as NODES.
 
     `context` stands for the words from the anchor before (or the text's start)
@@ -63,7 +94,7 @@ def graph_nodes(texts: pa.Array, window: int, gram: int) -> Iterator[tuple[np.nd
     these reach from `place`.
     """
     for row, data, offsets in text_blocks(texts):
-        words = hash_words(data, offsets)
+        words = secret_words(data, offsets, secret)
         _, anchors, grams = window_anchors(words, window, gram)
         places = np.unique(anchors)
         if not len(places):
@@ -143,13 +174,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words.  Documents without identifier keep all words and remove none; rows
     with the same identifier don't remove each other's words.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind, secret = docs.schema[id_col].dataType.simpleString(), secrets.randbits(64)
     text = F.coalesce(F.col(text_col), F.lit(""))
     source = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("_text"), text.alias("text"))
 
     def make_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owners, found in graph_nodes(batch.column(2), window, gram):
+            for owners, found in graph_nodes(batch.column(2), window, gram, secret):
                 owners = pa.array(owners)
                 table = pa.table([batch.column(0).take(owners), batch.column(1).take(owners), *found.columns], ["doc_id", "_text", *NODES.names])
                 yield from table.to_batches()
@@ -171,7 +202,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             texts = batch.column(2)
             for row, data, offsets in text_blocks(texts):
                 rows = len(offsets) - 1
-                words = hash_words(data, offsets)
+                words = secret_words(data, offsets, secret)
                 starts, anchors, _ = window_anchors(words, window, gram)
                 marked = all_marks.slice(row, rows).flatten()
                 get = lambda name: marked.field(name).to_numpy(zero_copy_only=False)

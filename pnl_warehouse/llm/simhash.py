@@ -189,5 +189,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     groups = near_duplicate_groups(docs, id_col, text_col, words, radius)
     dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_dropped"), F.col("text_key").alias("_text"))
-    same = F.col(f"_kept.{id_col}").eqNullSafe(F.col("_dropped")) & (F.xxhash64(f"_kept.{text_col}") == F.col("_text"))
-    return docs.alias("_kept").join(dropped, same, "left_anti")
+    same = F.col(f"_kept.{id_col}").eqNullSafe(F.col("_gone._dropped")) & (F.xxhash64(f"_kept.{text_col}") == F.col("_gone._text"))
+    return docs.alias("_kept").join(dropped.alias("_gone"), same, "left_anti")

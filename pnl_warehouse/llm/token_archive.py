@@ -66,27 +66,28 @@ class TokenFile:
 
 def write_tokens(
     docs: DataFrame, vocabulary: str, folder: str | None = None, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text",
-    ids_in_file: int = 8_000_000,
+    ids_in_file: int = 8_000_000, special_as_text: bool = False,
 ) -> DataFrame:
     """Write the ids of every document, and `end_id` after each; returns the archive (one row per file).
 
     Files go to `folder`, or to a new one in the cluster's shared folder.  Null
     texts count as empty.  Rows without identifier come first; repeated
-    identifiers stay next to each other.  An empty table makes no files.
+    identifiers stay next to each other.  An empty table makes no files.  See
+    `tokens.encoder` for `special_as_text`.
     """
     folder = folder or new_folder(docs.sparkSession, "tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, task = encoder(vocabulary), TaskContext.get().partitionId()
+        table, task = encoder(vocabulary, special_as_text), TaskContext.get().partitionId()
         small = max(table.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
-        parts, sizes, names, files = [], [], [], 0
+        parts, sizes, names, files, held = [], [], [], 0, 0
 
         def flush() -> pa.RecordBatch:
-            nonlocal files
+            nonlocal files, held
             own = pa.concat_arrays(names)
             data = pack_file(np.concatenate(parts), np.cumsum(sizes), own)
             row = {"task": task, "number": files, "file": write_file(folder, f"{task:05d}-{files:04d}", data), "documents": len(own), "ids": sum(sizes)}
-            files += 1
+            files, held = files + 1, 0
             for x in (parts, sizes, names):
                 x.clear()
             return pa.RecordBatch.from_pylist([row], ARCHIVE)
@@ -97,7 +98,8 @@ def write_tokens(
                 ids = np.frombuffer(table.encode(text.as_py(), end_id), "<u4")
                 parts.append(ids.astype("<u2") if small else ids)
                 sizes.append(len(ids))
-                if sum(sizes[-1:]) >= ids_in_file or len(sizes) % 256 == 0 and sum(sizes) >= ids_in_file:
+                held += len(ids)
+                if held >= ids_in_file:
                     names.append(batch.column(0).slice(begun, k + 1 - begun))
                     begun = k + 1
                     yield flush()

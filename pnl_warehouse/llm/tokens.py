@@ -32,10 +32,12 @@ def byte_letters() -> dict[int, int]:
 class TextEncoder(dict):
     """Text parts (each standing for a space and the part) to their ids as little-endian 32-bit integers."""
 
-    def __init__(self, path: str, most: int = 700_000):
+    def __init__(self, path: str, special_as_text: bool = False, most: int = 700_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
+        # Strings that the vocabulary has one id for, wherever they are in a text.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (t.special and special_as_text)]
         self.model, self.letters, self.most, self.pieces = self.tokenizer.model, byte_letters(), most, {}
 
     def piece(self, piece: str) -> bytes:
@@ -59,6 +61,8 @@ class TextEncoder(dict):
         """Ids of the whole text and then `end_id`, 4 bytes each; a null text counts as empty."""
         text = text or ""
         end = end_id.to_bytes(4, "little")
+        if any(added in text for added in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + end
         if "  " in text or SPACE_RUN.search(text):
             return b"".join(map(self.piece, PIECE.findall(text))) + end
         first, *rest = text.split(" ")
@@ -66,6 +70,11 @@ class TextEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> TextEncoder:
-    """This process's encoder for a vocabulary file, kept between tasks."""
-    return TextEncoder(path)
+def encoder(path: str, special_as_text: bool = False) -> TextEncoder:
+    """This process's encoder for a vocabulary file, kept between tasks.
+
+    A special token's string in a text, such as an end mark, becomes that token,
+    as the tokenizers library does it.  With `special_as_text` it is ordinary
+    text, which is safer for texts from the web.
+    """
+    return TextEncoder(path, special_as_text)

@@ -8,13 +8,13 @@ DOCS = StructType([
     StructField("doc_id", LongType()), StructField("text", StringType()), StructField("lang", StringType()),
     StructField("source", StringType()), StructField("n_chars", LongType()),
     # Columns of a caller that sound like an operator's own.
-    StructField("fingerprint", StringType()), StructField("kept", StringType()), StructField("_row", StringType()),
+    StructField("fingerprint", StringType()), StructField("kept", StringType()), StructField("_row", StringType()), StructField("_text", StringType()),
 ])
 
 
 def docs_frame(spark, texts):
     """Rows of (doc_id, text); the other columns are filled in."""
-    return spark.createDataFrame([(i, t, "en", f"s{k % 3}", len(t or ""), "f", "k", "r") for k, (i, t) in enumerate(texts)], DOCS)
+    return spark.createDataFrame([(i, t, "en", f"s{k % 3}", len(t or ""), "f", "k", "r", "t") for k, (i, t) in enumerate(texts)], DOCS)
 
 
 def prose(n, seed=0, words=400):

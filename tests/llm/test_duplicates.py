@@ -138,6 +138,10 @@ def test_benchmark_hits_match_brute_force(spark):
     clean = decontaminate.drop_contaminated(docs, bench)
     assert clean.columns == docs.columns and clean.count() == sum(not plain_hits(t, items)[1] for _, t in rows)
     assert decontaminate.drop_contaminated(docs, bench.limit(0)).count() == len(rows)
+    # A benchmark too large for one automaton gives the same, over several passes.
+    several = decontaminate.benchmark_hits(docs, bench, automaton_bytes=40)
+    assert sorted(map(repr, several.collect())) == sorted(map(repr, got))
+    assert sorted(map(repr, decontaminate.drop_contaminated(docs, bench, automaton_bytes=40).collect())) == sorted(map(repr, clean.collect()))
 
 
 def plain_passages(rows, window):
@@ -156,6 +160,12 @@ def plain_passages(rows, window):
 def test_repeated_passages_match_brute_force(spark):
     rng, pool = random.Random(4), [prose(n, 20 + n) for n in (11, 12, 13, 20, 30, 60)]
     rows = [(k, " ".join(rng.choice(pool) if rng.random() < 0.5 else prose(rng.randrange(12), k * 50 + j) for j in range(8))) for k in range(60)]
+    # Two words of 1,024 letters that sums of letters times powers of a base can't tell apart modulo 2**64.
+    swap = str.maketrans("ab", "ba")
+    word = "a"
+    for _ in range(10):
+        word += word.translate(swap)
+    rows += [(150, f"{word} " * 14), (151, f"{word.translate(swap)} " * 14)]
     rows += [(200, "la " * 300), (201, "la " * 40), *((i and i + 300, t) for i, t in odd_texts())]
     got = passages.repeated_passages(docs_frame(spark, rows), window=12, gram=4, keep_text=True).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in got) == sorted(plain_passages(rows, 12))

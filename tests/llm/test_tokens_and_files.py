@@ -20,17 +20,27 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     return lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
 
 
+TOKENIZERS = {as_text: Tokenizer.from_file(VOCABULARY) for as_text in (False, True)}
+TOKENIZERS[True].encode_special_tokens = True
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.one_of(st.sampled_from(" \n\t'saé日.1² <|>"), st.characters(exclude_categories=["Cs"])), max_size=40))
-def test_ids_equal_the_tokenizers(text):
-    tokenizer = Tokenizer.from_file(VOCABULARY) if not hasattr(test_ids_equal_the_tokenizers, "t") else test_ids_equal_the_tokenizers.t
-    test_ids_equal_the_tokenizers.t = tokenizer
-    tokenizer.encode_special_tokens = True
-    assert np.frombuffer(tokens.encoder(VOCABULARY).encode(text, 2), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+@given(st.text(st.one_of(st.sampled_from([*" \n\t'saé日.1² <|>"]), st.characters(exclude_categories=["Cs"])), max_size=40), st.sampled_from(["", "<|endoftext|>", " <|endoftext|> x"]))
+def test_ids_equal_the_tokenizers(text, mark):
+    for as_text, tokenizer in TOKENIZERS.items():
+        ids = np.frombuffer(ENCODERS[as_text].encode(text + mark + text, 2), "<u4").tolist()
+        assert ids == tokenizer.encode(text + mark + text, add_special_tokens=False).ids + [2]
+
+
+ENCODERS = {as_text: tokens.TextEncoder(VOCABULARY, as_text) for as_text in (False, True)}
+
+
+def test_special_tokens_are_found_in_texts_unless_told_otherwise():
+    assert len(ENCODERS[False].encode("one <|endoftext|> two", 2)) // 4 == 5
+    assert len(ENCODERS[True].encode("one <|endoftext|> two", 2)) // 4 == 10
 
 
 @settings(max_examples=200, deadline=None)
@@ -43,7 +53,7 @@ def test_elias_fano_round_trip(values):
 
 
 def test_archive_returns_every_document(spark, plain):
-    rows = odd_texts()
+    rows = odd_texts() + [(500, "one <|endoftext|> two")]
     archive = token_archive.write_tokens(docs_frame(spark, rows), VOCABULARY, ids_in_file=5_000)
     got = sorted(token_archive.read_tokens(archive).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == sorted((i for i, _ in rows), key=lambda i: -1 if i is None else i)
