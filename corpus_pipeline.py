@@ -14,22 +14,27 @@ from pnl_warehouse.llm.storage import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the classifier doesn't judge toxic; it learns from the folder's labels."""
     return toxicity.drop_toxic(docs, queries.toxicity_network(spark, docs, data_dir))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of documents that are equal but for A-Z and a-z, the one with the largest identifier."""
     return exact_dedup.drop_exact_copies(docs, keep="largest")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of documents with SimHash fingerprints a few bits apart, the one with the smallest identifier."""
     return simhash.drop_near_copies(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that share no run of ten words, and no whole short item, with the folder's benchmark."""
     return decontaminate.drop_contaminated(docs, queries.table(spark, data_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The pieces of all documents with their places in training sequences; null and empty texts are an end mark."""
     return packing.pack_documents(docs, queries.vocabulary())
 
 
