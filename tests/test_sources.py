@@ -1,6 +1,7 @@
 """Raw-file reading, header names, schema conformance, and how loads fail."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import types as T
@@ -159,3 +160,41 @@ def test_refresh_table_is_idempotent(spark, scratch):
     refresh_table(df, "refresh_db", "t", f"{scratch}/refresh_db")
     again = refresh_table(df, "refresh_db", "t", f"{scratch}/refresh_db")
     assert sorted(tuple(r) for r in again.collect()) == [(1, "a"), (2, "b")]
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Files are cut into splits of 300 bytes."""
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("breaks", ["", "\n", "\r\n", "\n\n"])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, scratch, small_splits, breaks, end):
+    rng = random.Random(len(breaks) + len(end))
+    rows = [(str(k), breaks.join(rng.choice(["x", 'say ""hi""', "a,b", "long " * 30 if k % 40 == 7 else "é"]) for _ in range(rng.randrange(1, 9))), f"z{k}") for k in range(200)]
+    rows[50] = ("50", breaks.join(["over several splits"] * 60), "z50")
+    for part in (0, 1):
+        with open(f"{scratch}/part-{part}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(f'id,"text",last{end}' + "".join(f'{a},"{b}",{c}{end}' for a, b, c in rows[part::2]))
+    scanned = csv_scan(spark, scratch)
+    assert scanned.columns == ["id", "text", "last"] and scanned.rdd.getNumPartitions() > 20
+    assert sorted(map(tuple, scanned.collect())) == sorted((a, b.replace('""', '"'), c) for a, b, c in rows)
+    assert scanned.where("id = 50").count() == 1
+
+
+def test_bad_lines_fail_in_split_files_too(spark, scratch, small_splits):
+    def scan(name, *lines):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines))
+        return csv_scan(spark, f"{scratch}/{name}.csv")
+
+    good = [f'{k},"a\nb"' for k in range(100)]
+    assert scan("good", "a,b", *good).count() == 100
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan("short", "a,b", *good, "1").collect()
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan("long", "a,b", *good, "1,2,3").select("a").collect()
