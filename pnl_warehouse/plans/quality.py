@@ -57,52 +57,68 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality_profile_table({name: raw.get(name) for name in RAW_SCHEMAS})
 
 
-def key_matches(fact: DataFrame, dimension: DataFrame, keys: dict[str, str]) -> DataFrame:
-    """Rows of `fact`, those without a dimension row, and those with several, as one row.
+def key_counts(tables: dict[str, DataFrame], keys: dict[str, dict[str, list[str]]]) -> DataFrame:
+    """(name, dimension, key, n): how many rows of each table have each key of each dimension.
 
-    `keys` maps the fact's columns to the dimension's.  Both sides are counted
-    per key before they meet, so a key that most lines share is one row of the
-    join, and the scan reads only the key columns.  NULL matches nothing.
+    `keys` gives each table's columns for the dimensions it refers to.  A table is
+    scanned once for all of them, and counted before its rows are shuffled.  A
+    key with a NULL part is NULL.
     """
-    lines = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
-    members = dimension.groupBy(*(F.col(d).alias(f) for f, d in keys.items())).agg(F.count(F.lit(1)).alias("_members"))
-    joined = lines.join(members, list(keys), "left")
+
+    def entry(dimension: str, columns: list[str]) -> Column:
+        whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+        return F.struct(F.lit(dimension).alias("dimension"), F.when(whole, F.array(*(F.col(c).cast("string") for c in columns))).alias("key"))
+
+    counted = [
+        df.select(F.lit(name).alias("name"), F.inline(F.array(*(entry(d, c) for d, c in keys[name].items()))))
+        .groupBy("name", "dimension", "key").agg(F.count(F.lit(1)).alias("n"))
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counted)
+
+
+def key_matches(
+    spark: SparkSession, facts: dict[str, DataFrame], fact_keys: dict[str, dict[str, list[str]]],
+    dimensions: dict[str, DataFrame], dimension_keys: dict[str, list[str]],
+) -> DataFrame:
+    """Per fact and dimension it refers to: its rows, those without a dimension row, and those with several.
+
+    Both sides are counted per key before they meet, so a key that most lines
+    share is one row of the join.  NULL matches nothing.
+    """
+    checks = spark.createDataFrame([(f, d, None, 0) for f, own in fact_keys.items() for d in own], "name string, dimension string, key array<string>, n bigint")
+    lines = key_counts(facts, fact_keys).unionByName(checks)  # a fact without rows is listed too
+    members = key_counts(dimensions, {d: {d: columns} for d, columns in dimension_keys.items()})
+    joined = lines.join(members.select("dimension", "key", F.col("n").alias("members")), ["dimension", "key"], "left")
 
     def total(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_lines"))), F.lit(0)).cast("bigint")
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
 
-    return joined.agg(
-        total(F.lit(True)).alias("rows"),
-        total(F.col("_members").isNull()).alias("unmatched"),
-        total(F.col("_members") > 1).alias("multiplied"),
+    return joined.groupBy(F.col("name").alias("fact"), "dimension").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        total(F.col("members").isNull()).alias("unmatched"),
+        total(F.col("members") > 1).alias("multiplied"),
     )
 
 
 def star_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fact and dimension, the fact rows that a join would lose or repeat."""
     raw = raw_tables(spark, data_dir)
-    products, stores = silver.listed_products(raw.price_list), silver.counted_stores(raw.stock_opening)
-    vendors = silver.vendor_names(raw.purchase_lines)
-    days = silver.dim_date_table(spark, raw.store_sales, raw.purchase_lines)
-    sales, purchases = silver.clean_sales_lines(raw.store_sales), silver.clean_purchase_lines(raw.purchase_lines)
-    inventory = silver.fact_inventory_table(raw.stock_opening, raw.stock_closing)
-    product, store = {c: c for c in PRODUCT_KEY}, {"store_id": "store_id"}
-    checks = [
-        ("fact_sales", sales, "dim_product", products, product),
-        ("fact_sales", sales, "dim_store", stores, store),
-        ("fact_sales", sales, "dim_vendor", vendors, {"vendor_no": "vendor_number"}),
-        ("fact_sales", sales, "dim_date", days, {"sales_date": "date_key"}),
-        ("fact_purchases", purchases, "dim_product", products, product),
-        ("fact_purchases", purchases, "dim_store", stores, store),
-        ("fact_purchases", purchases, "dim_vendor", vendors, {"vendor_number": "vendor_number"}),
-        ("fact_purchases", purchases, "dim_date", days, {"receiving_date": "date_key"}),
-        ("fact_inventory", inventory, "dim_product", products, product),
-        ("fact_inventory", inventory, "dim_store", stores, store),
-    ]
-    return reduce(
-        DataFrame.unionByName,
-        [
-            key_matches(fact, dimension, keys).select(F.lit(f).alias("fact"), F.lit(d).alias("dimension"), "*")
-            for f, fact, d, dimension, keys in checks
-        ],
-    )
+    facts = {
+        "fact_sales": silver.clean_sales_lines(raw.store_sales),
+        "fact_purchases": silver.clean_purchase_lines(raw.purchase_lines),
+        "fact_inventory": silver.fact_inventory_table(raw.stock_opening, raw.stock_closing),
+    }
+    dimensions = {
+        "dim_product": silver.listed_products(raw.price_list),
+        "dim_store": silver.counted_stores(raw.stock_opening),
+        "dim_vendor": silver.vendor_names(raw.purchase_lines),
+        "dim_date": silver.dim_date_table(spark, raw.store_sales, raw.purchase_lines),
+    }
+    common = {"dim_product": PRODUCT_KEY, "dim_store": ["store_id"]}
+    fact_keys = {
+        "fact_sales": common | {"dim_vendor": ["vendor_no"], "dim_date": ["sales_date"]},
+        "fact_purchases": common | {"dim_vendor": ["vendor_number"], "dim_date": ["receiving_date"]},
+        "fact_inventory": common,
+    }
+    return key_matches(spark, facts, fact_keys, dimensions, common | {"dim_vendor": ["vendor_number"], "dim_date": ["date_key"]})

@@ -274,12 +274,13 @@ def fifo_cost_table(opening: DataFrame, price_list: DataFrame, purchases: DataFr
         "end", F.when(is_sale, F.sum(F.when(is_sale, F.col("units"))).over(so_far)).otherwise(F.sum(F.when(~is_sale, F.col("units"))).over(so_far))
     )
     along = Window.partitionBy(*PRODUCT_KEY).orderBy("end", "stage")
-    onward = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # What comes next, as what came last in the opposite order: a running frame, where one up to the end would be read anew for each row.
+    onward = Window.partitionBy(*PRODUCT_KEY).orderBy(F.desc("end"), F.desc("stage")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pieces = ends.select(
         *PRODUCT_KEY,
         (F.col("end") - F.lag("end", 1, 0).over(along)).alias("piece"),
-        F.first(F.when(~is_sale, F.struct("price")), ignorenulls=True).over(onward).getField("price").alias("unit_cost"),
-        F.first(F.when(is_sale, F.struct("day")), ignorenulls=True).over(onward).alias("sale"),
+        F.last(F.when(~is_sale, F.struct("price")), ignorenulls=True).over(onward).getField("price").alias("unit_cost"),
+        F.last(F.when(is_sale, F.struct("day")), ignorenulls=True).over(onward).alias("sale"),
         F.when(is_sale, F.col("units")).alias("units"),
         "revenue",
     )

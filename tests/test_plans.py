@@ -4,7 +4,7 @@ import pytest
 
 from extracts import data_dir
 from pnl_warehouse import pipeline
-from pnl_warehouse.plans import purchasing, sales, stock
+from pnl_warehouse.plans import purchasing, quality, sales, silver, stock
 from pnl_warehouse.tables import raw_tables
 
 
@@ -72,3 +72,12 @@ def test_one_shuffle_per_fact_in_product_pnl(spark):
 def test_top_k_windows_are_cut_before_the_shuffle(spark):
     for df in (purchasing.latest_vendor_invoice(spark, data_dir("sf0.001")), sales.top_products_per_store(spark, data_dir("sf0.001"))):
         assert "WindowGroupLimit" in plan_text(df)
+
+
+def test_each_table_is_scanned_once_for_each_thing_made_of_it(spark):
+    """The star schema check reads a table for its fact and for each dimension from it, and the calendar reads each table once."""
+    folder = data_dir("sf0.001")
+    raw = raw_tables(spark, folder)
+    scans = lambda df: df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+    assert scans(silver.dim_date_table(spark, raw.store_sales, raw.purchase_lines)) == 2
+    assert scans(quality.star_schema_check(spark, folder)) <= 9
