@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
@@ -24,6 +24,7 @@ from ..functions.columns import (
     valid_sale,
 )
 from ..operators.components import connected_components
+from ..sources.catalog import materialize
 from ..tables import raw_path, raw_tables
 
 MONEY_SUM = "decimal(22,2)"
@@ -78,10 +79,15 @@ def invoice_freight_by_vendor_table(invoices: DataFrame) -> DataFrame:
         "orders",
         dollars.cast(MONEY_SUM).alias("dollars"),
         freight.cast(MONEY_SUM).alias("freight"),
-        F.when(dollars > 0, exact_percent(freight, 2, dollars, 2)).cast("decimal(24,2)").alias("freight_pct"),
+        freight_pct(dollars, freight).alias("freight_pct"),
     )
 
 
+def freight_pct(dollars: Column, freight: Column) -> Column:
+    """Freight as a percentage of the invoiced dollars; NULL unless these are above 0."""
+    return F.when(dollars > 0, exact_percent(freight, 2, dollars, 2)).cast("decimal(24,2)")
+
+
 def invoice_freight_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoice_freight_by_vendor_table(raw_tables(spark, data_dir).vendor_invoices)
 
@@ -409,46 +415,55 @@ def sales_price_vs_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_scorecard_table(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per vendor number: spend, lead time, payment, invoice accuracy, freight.
 
-    Built from the per-vendor results above (each already one row per vendor),
-    so the joins move one row per vendor; a vendor seen only in purchases or
-    only in invoices still gets a row.
+    Lines are summed once, per vendor, order and its dates, and invoices reduced
+    once to the latest of each order.  All figures come from these two stored
+    results.  A vendor seen only in purchases or only in invoices still gets a row.
     """
-    spend = vendor_purchase_spend_table(lines).select("vendor_number", "spend", "orders")
-    lead = purchase_lead_time_table(lines).select("vendor_number", "avg_lead_days")
-    paying = vendor_payment_days_table(invoices).select("vendor_number", "avg_days_to_pay", "unpaid")
-    freight = invoice_freight_by_vendor_table(invoices).select("vendor_number", "freight_pct")
-    order_vendor = (
-        lines.where(F.col("po_number").isNotNull())
-        .groupBy("po_number")
-        .agg(F.max("vendor_number").alias("vendor_number"))
-    )
-    accuracy = (
-        invoice_po_reconciliation_table(lines, invoices)
-        .where(F.col("status").isin("match", "mismatch"))
-        .join(order_vendor, "po_number", "left")
-        .groupBy("vendor_number")
-        .agg(
-            F.count(F.lit(1)).alias("_checked"),
-            F.count(F.when(F.col("status") == "mismatch", 1)).alias("mismatched_invoices"),
+    bought = F.when(valid_purchase(), F.lit(1))
+    orders = materialize(
+        lines.groupBy("vendor_number", "po_number", "po_date", "receiving_date").agg(
+            F.count(bought).alias("valid_lines"),
+            F.sum(F.when(bought == 1, F.col("dollars"))).alias("spend"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("dollars").alias("dollars"),
         )
     )
-    card = spend
-    for i, part in enumerate((lead, paying, freight, accuracy)):
-        # Each part gets its own key name: they derive from the same scans.
-        key = f"_vendor_{i}"
-        part = part.withColumnRenamed("vendor_number", key)
-        card = card.join(part, F.col("vendor_number").eqNullSafe(F.col(key)), "full_outer")
-        card = card.withColumn("vendor_number", F.coalesce(F.col("vendor_number"), F.col(key))).drop(key)
+    latest = materialize(latest_invoices(invoices).select("po_number", "vendor_number", "invoice_date", "pay_date", "quantity", "dollars", "freight"))
+    lead = F.when(F.col("po_number").isNotNull(), F.datediff("receiving_date", "po_date"))
+    buying = orders.groupBy("vendor_number").agg(
+        F.sum("spend").cast(MONEY_SUM).alias("purchase_spend"),
+        # A vendor without valid lines has no number of orders, rather than 0.
+        F.when(F.sum("valid_lines") > 0, F.count_distinct(F.when(F.col("valid_lines") > 0, F.col("po_number")))).alias("orders"),
+        F.avg(lead).alias("avg_lead_days"),
+    ).where("orders IS NOT NULL OR avg_lead_days IS NOT NULL")
+    billing = latest.groupBy("vendor_number").agg(
+        F.count_if(F.col("pay_date").isNull()).alias("unpaid_invoices"),
+        F.avg(F.datediff("pay_date", "invoice_date")).alias("avg_days_to_pay"),
+        freight_pct(F.sum("dollars"), F.coalesce(F.sum("freight"), F.lit(0))).alias("freight_pct"),
+    )
+    none = F.lit(0)
+    per_order = orders.where("po_number IS NOT NULL").groupBy("po_number").agg(
+        F.max("vendor_number").alias("vendor_number"),
+        F.coalesce(F.sum("quantity"), none).alias("_quantity"),
+        F.coalesce(F.sum("dollars"), none).alias("_dollars"),
+    )
+    same = (F.col("quantity") == F.col("_quantity")) & (F.col("dollars") == F.col("_dollars"))
+    accuracy = per_order.join(latest.select("po_number", "quantity", "dollars"), "po_number").groupBy("vendor_number").agg(
+        F.count("*").alias("_checked"), F.count_if(~F.coalesce(same, F.lit(False))).alias("_mismatched")
+    )
+    # Each part has one row per vendor at most, so a maximum picks the only value.
+    parts = buying.unionByName(billing, allowMissingColumns=True).unionByName(accuracy, allowMissingColumns=True)
+    card = parts.groupBy("vendor_number").agg(*(F.max(c).alias(c) for c in parts.columns if c != "vendor_number"))
     return card.select(
         "vendor_number",
-        F.col("spend").alias("purchase_spend"),
-        F.col("orders").alias("orders"),
+        "purchase_spend",
+        "orders",
         "avg_lead_days",
         "avg_days_to_pay",
-        F.col("unpaid").alias("unpaid_invoices"),
+        "unpaid_invoices",
         "freight_pct",
-        F.coalesce(F.col("mismatched_invoices"), F.lit(0)).alias("mismatched_invoices"),
-        F.when(F.col("_checked") > 0, F.col("mismatched_invoices") / F.col("_checked")).alias("mismatch_rate"),
+        F.coalesce("_mismatched", none).alias("mismatched_invoices"),
+        (F.col("_mismatched") / F.col("_checked")).alias("mismatch_rate"),
     )
 
 

@@ -5,6 +5,7 @@ import pytest
 from extracts import data_dir
 from pnl_warehouse import pipeline
 from pnl_warehouse.plans import purchasing, quality, sales, silver, stock
+from pnl_warehouse.sources.catalog import materialize
 from pnl_warehouse.tables import raw_tables
 
 
@@ -81,3 +82,11 @@ def test_each_table_is_scanned_once_for_each_thing_made_of_it(spark):
     scans = lambda df: df._jdf.queryExecution().executedPlan().toString().count("FileScan")
     assert scans(silver.dim_date_table(spark, raw.store_sales, raw.purchase_lines)) == 2
     assert scans(quality.star_schema_check(spark, folder)) <= 9
+
+
+def test_the_vendor_scorecard_scans_lines_and_invoices_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(purchasing, "materialize", lambda df: stored.append(df) or materialize(df))
+    card = purchasing.vendor_scorecard(spark, data_dir("sf0.001"))
+    scans = lambda df: df._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+    assert [scans(df) for df in stored] == [1, 1] and scans(card) == 0
