@@ -128,16 +128,23 @@ def curve_order(df: DataFrame, dims: list[str], ties: list[str], bits: int = 5)
 
 
 def curve_shards(df: DataFrame, dims: list[str], ties: list[str], shards: int, bits: int = 5) -> DataFrame:
-    """`df` with shard (0 to shards - 1) and slot (from 0 within each shard); row counts differ by one at most."""
+    """`df` with shard (0 to shards - 1) and slot (from 0 within each shard); row counts differ by one at most.
+
+    Null dimensions come first on the curve, and repeated rows are all kept.  A
+    table without rows gives none.  Columns of `df` that are called shard or slot
+    give way to the new ones; all others stay, whatever their names.
+    """
     if shards < 1:
         raise ValueError("at least one shard is needed")
-    rows = curve_order(df, dims, ties, bits)
+    names = {c: f"c{k}" for k, c in enumerate(df.columns)}  # so that no column can clash with those made here
+    rows = curve_order(df.toDF(*names.values()), [names[d] for d in dims], [names[t] for t in ties], bits)
     total = rows.count()
     place, size, larger = F.col("_place"), total // shards, total % shards
     edge = larger * (size + 1)  # the first shards have one row more
     shard = F.when(place < edge, F.floor(place / (size + 1))).otherwise(F.floor((place - edge) / max(size, 1)) + larger)
     start = F.col("shard") * size + F.least(F.col("shard"), F.lit(larger))
-    return rows.withColumn("shard", shard.cast("int")).withColumn("slot", (place - start).cast("long")).drop("_place", "_curve")
+    placed = rows.withColumn("shard", shard.cast("int")).withColumn("slot", (place - start).cast("long"))
+    return placed.select(*(F.col(own).alias(c) for c, own in names.items() if c.lower() not in ("shard", "slot")), "shard", "slot")
 
 
 def shard_ranges(sharded: DataFrame, dims: list[str]) -> DataFrame:

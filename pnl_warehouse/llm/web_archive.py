@@ -188,35 +188,49 @@ def look_up(directory: list[dict], url: str) -> list[dict]:
     return found
 
 
-def read_archive(directory: DataFrame, id_type: str = "long") -> DataFrame:
+def read_archive(directory: DataFrame, id_type: str = "long", batch_bytes: int = 16_000_000) -> DataFrame:
     """Every record that the index lists: page_id, payload_bytes, payload_digest, record_type, refers_to, url, html.
 
-    Blocks of the index are spread over the tasks, each of which reads its records file by file.
+    The index is in order of URLs, the archives in the order they were written.
+    So the places of all records are read from the index first and put in the
+    archives' order, and then each task reads its part of an archive from front to back.
     """
     page = lambda urn: None if urn is None or urn == "<urn:page:None>" else urn[len("<urn:page:") : -1]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                rows, source, opened = [], None, None
-                for _, folder, file, offset, length in sorted(read_block(entry), key=lambda x: x[1:4]):
-                    if opened != (folder, file):
-                        store, path = file_system(folder)
-                        source, opened = store.open_input_file(f"{path}/{file}"), (folder, file)
-                    source.seek(offset)
-                    r = parse_record(source.read(length))
-                    rows.append({
-                        "page_id": page(r["WARC-Record-ID"]), "payload_bytes": r["payload_bytes"], "payload_digest": r["WARC-Payload-Digest"][5:],
-                        "record_type": r["WARC-Type"], "refers_to": page(r.get("WARC-Refers-To")), "url": r["WARC-Target-URI"], "html": r["payload"],
-                    })
-                yield pa.RecordBatch.from_pylist(rows, RECORDS)
-
-    blocks = max(1, directory.count())
-    spread = directory.repartition(min(blocks, 10_000))
-    found = spread.mapInArrow(run, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string, url string, html binary")
+                yield pa.RecordBatch.from_pylist([dict(zip(PLACES.names, line[1:])) for line in read_block(entry)], PLACES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held, source, opened = [], 0, None, None
+        for batch in batches:
+            for folder, file, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
+                if opened != (folder, file):
+                    store, path = file_system(folder)
+                    source, opened = store.open_input_file(f"{path}/{file}"), (folder, file)
+                source.seek(offset)
+                r = parse_record(source.read(length))
+                rows.append({
+                    "page_id": page(r["WARC-Record-ID"]), "payload_bytes": r["payload_bytes"], "payload_digest": r["WARC-Payload-Digest"][5:],
+                    "record_type": r["WARC-Type"], "refers_to": page(r.get("WARC-Refers-To")), "url": r["WARC-Target-URI"], "html": r["payload"],
+                })
+                held += len(r["payload"] or b"") + 500
+                if held >= batch_bytes:
+                    yield pa.RecordBatch.from_pylist(rows, RECORDS)
+                    rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, RECORDS)
+
+    parts = min(max(1, directory.count()), 10_000)
+    order = ["folder", "file", "offset"]
+    found = directory.repartition(parts).mapInArrow(places, "folder string, file string, offset long, length long")
+    found = found.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    found = found.mapInArrow(run, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string, url string, html binary")
     return found.withColumns({c: F.col(c).cast(id_type) for c in ("page_id", "refers_to")}).withColumn("html", F.col("html").cast("string"))
 
 
+PLACES = pa.schema([("folder", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 RECORDS = pa.schema([
     ("page_id", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()),
     ("refers_to", pa.string()), ("url", pa.string()), ("html", pa.binary()),

@@ -121,6 +121,22 @@ def test_long_texts_with_a_common_beginning_are_told_apart(spark):
     assert sharded.select("shard", "source").distinct().groupBy("shard").count().agg(F.max("count")).first()[0] <= 4
 
 
+def test_shards_are_runs_of_the_sorted_curve(spark):
+    # The caller's columns have the names that the operator would use itself.
+    rows = [(k, k * 7 % 32 if k % 9 else None, k * 11 % 32, f"s{k}", k, k) for k in range(150)]
+    df = spark.createDataFrame(rows, "_place long, x int, y int, _part string, shard int, _curve int").repartition(5)
+    placed = df.withColumn("at", hilbert.hilbert_index(hilbert.cells(df, ["x", "y"], 3), 3)).collect()
+    ordered = [r["_part"] for r in sorted(placed, key=lambda r: (r["at"], r["_place"]))]
+    want, start = {}, 0
+    for shard in range(7):
+        size = 150 // 7 + (shard < 150 % 7)
+        want |= {name: (shard, slot) for slot, name in enumerate(ordered[start : start + size])}
+        start += size
+    got = hilbert.curve_shards(df, ["x", "y"], ["_place"], 7, bits=3)
+    assert got.columns == ["_place", "x", "y", "_part", "_curve", "shard", "slot"]
+    assert {r["_part"]: (r["shard"], r["slot"]) for r in got.collect()} == want
+
+
 def test_shards_are_even_and_narrow(spark):
     docs = docs_frame(spark, odd_texts() + [(k, prose(k % 50, k)) for k in range(20, 200)]).withColumn("lang", F.when(F.col("doc_id") % 5 > 0, "en"))
     got = hilbert.curve_shards(docs, ["lang", "source", "n_chars"], ["doc_id"], 7).toPandas()
@@ -138,7 +154,7 @@ def test_web_archive_round_trip(spark):
     ]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("digest", F.lit("clash"))
     directory = web_archive.write_index(web_archive.write_archive(frame, file_bytes=2_000), block_lines=2)
-    got = {r.page_id: r for r in web_archive.read_archive(directory).collect()}
+    got = {r.page_id: r for r in web_archive.read_archive(directory, batch_bytes=2_000).collect()}
     assert len(got) == len(pages)
     for page, _, html in pages:
         raw = (html or "").encode()
