@@ -10,7 +10,7 @@ import logging
 import os
 import sys
 
-from .pipeline import export_reports, ingest, run_all, run_transform
+from .pipeline import export_reports, export_workbook, ingest, run_all, run_transform
 from .session import get_session
 from .sources.catalog import Warehouse, shared_root
 
@@ -20,6 +20,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--step", choices=["ingest", "transform", "report", "all"], default="all")
     parser.add_argument("--data-dir", default=os.environ.get("DATA_DIR", "./data"))
     parser.add_argument("--reports-dir", default=os.environ.get("REPORTS_DIR", "./reports"))
+    parser.add_argument("--workbook", default=None, help="also write the reports as one workbook to this .xlsx file")
     parser.add_argument("--warehouse", default="pnl", help="prefix of the catalog databases")
     parser.add_argument("--root", default=None, help="storage folder (default: the session's shared folder)")
     return parser.parse_args(argv)
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
             result = export_reports(wh, args.reports_dir)
         else:
             result = run_all(wh, args.data_dir, args.reports_dir)
+        if args.workbook and args.step in ("report", "all"):
+            export_workbook(wh, args.workbook)
     except Exception as exc:
         logging.getLogger("pnl_warehouse").error("step %s failed: %s", args.step, exc)
         return 1

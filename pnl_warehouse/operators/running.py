@@ -1,67 +1,49 @@
 """Running totals and ranks over a global order, computed in parallel.
 
 A cumulative sum over a whole table is normally written as a window with no
-partitioning, which sends every row to one task.  `running_total` instead cuts
-the order into value ranges (bucket boundaries come from an approximate
-quantile sketch of the leading sort key), computes each bucket's running sums
-in its own task and adds the totals of all earlier buckets.  Only one row per
-bucket is ever combined in one place.
+partitioning, which sends every row to one task.  `running_total` instead puts
+the rows into range partitions of that order, as many as the session's shuffles
+have, computes each partition's running sums in its own task and adds the totals
+of all earlier ones.  Only one row per partition is ever combined in one place.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _bucket(lead: Column, bounds: list[float]) -> Column:
-    """Number of boundaries strictly below `lead`: non-decreasing in `lead`."""
-    lead = lead.cast("double")
-    if not bounds:
-        return F.lit(0)
-    return reduce(lambda a, b: a + b, [F.when(lead > b, 1).otherwise(0) for b in bounds])
+from ..sources.catalog import materialize
 
 
 def running_total(
     df: DataFrame,
     value: str,
-    lead_key: Column,
     order: list[Column],
     *,
     total_col: str = "_total",
     running_col: str = "_running",
     position_col: str = "_position",
-    buckets: int = 64,
 ) -> DataFrame:
     """Add the running sum of `value`, the 1-based position and the grand total.
 
-    Rows are ordered ascending by `lead_key`, then by `order` (which must start
-    with an expression that sorts like `lead_key` and make the order total).
+    `order` must tell all rows apart; rows with an equal leading value may then
+    be in several partitions.
     """
-    probe = df.select(lead_key.cast("double").alias("_lead")).where(F.col("_lead").isNotNull())
-    quantiles = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(probe.approxQuantile("_lead", quantiles, 0.001))) if buckets > 1 else []
-    bucketed = df.withColumn("_bucket", _bucket(lead_key, bounds))
-    per_bucket = bucketed.groupBy("_bucket").agg(
-        F.sum(value).alias("_bucket_sum"), F.count(F.lit(1)).alias("_bucket_rows")
-    )
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_sum").over(earlier), F.lit(0)).alias("_sum_before"),
-        F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_rows_before"),
-        F.sum("_bucket_sum").over(everything).alias(total_col),
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sums = ranged.groupBy("_range").agg(F.sum(value).alias("_range_sum"), F.count(F.lit(1)).alias("_range_rows"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        "_range",
+        F.coalesce(F.sum("_range_sum").over(earlier), F.lit(0)).alias("_sum_before"),
+        F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.sum("_range_sum").over(Window.partitionBy()).alias(total_col),
     )
-    within = Window.partitionBy("_bucket").orderBy(*order)
+    within = Window.partitionBy("_range").orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # `offsets` has at most `buckets` rows, so broadcasting it is bounded.
-    out = bucketed.join(F.broadcast(offsets), "_bucket").select(
+    # `offsets` has one row per partition, so broadcasting it is bounded.
+    return ranged.join(F.broadcast(offsets), "_range").select(
         *df.columns,
         (F.col("_sum_before") + F.sum(value).over(running)).alias(running_col),
         (F.col("_rows_before") + F.row_number().over(within)).alias(position_col),
         F.col(total_col),
     )
-    return out

@@ -317,7 +317,7 @@ def abc_revenue_classes_table(sales: DataFrame, a_share: float = 0.8, b_share: f
     """Pareto classes: A up to `a_share` of cumulative revenue, B up to `b_share`, C the rest."""
     revenue = materialize(product_revenue(sales).where(F.col("revenue") > 0))
     order = [F.col("revenue").desc(), *_nulls_last(PRODUCT_KEY)]
-    ranked = running_total(revenue, "revenue", -F.col("revenue"), order)
+    ranked = running_total(revenue, "revenue", order)
     running, total = F.col("_running"), F.col("_total")
     # Compare in exact decimals: running / total <= share  <=>  running * 100 <= total * share%.
     a_pct, b_pct = int(round(a_share * 100)), int(round(b_share * 100))

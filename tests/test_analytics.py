@@ -133,7 +133,7 @@ def test_vendor_components_match_union_find(spark):
 
 def test_running_total_is_a_prefix_sum(spark):
     df = spark.range(2000).select((F.col("id") % 97 + 1).cast("decimal(12,2)").alias("v"), F.col("id"))
-    out = running_total(df, "v", -F.col("v"), [F.col("v").desc(), F.col("id").asc()], buckets=8).toPandas()
+    out = running_total(df, "v", [F.col("v").desc(), F.col("id").asc()]).toPandas()
     out = out.sort_values("_position")
     assert list(out._position) == list(range(1, 2001))
     expected = out.sort_values(["v", "id"], ascending=[False, True]).v.astype(float).cumsum().tolist()

@@ -25,8 +25,8 @@ def _raw_files(folder):
 def test_all_steps(spark, scratch):
     _raw_files(f"{scratch}/raw")
     code = cli.main(["--step", "all", "--data-dir", f"{scratch}/raw", "--reports-dir", f"{scratch}/reports",
-                     "--warehouse", "cli_all", "--root", f"{scratch}/wh"])
-    assert code == 0
+                     "--warehouse", "cli_all", "--root", f"{scratch}/wh", "--workbook", f"{scratch}/reports.xlsx"])
+    assert code == 0 and os.path.getsize(f"{scratch}/reports.xlsx") > 0
     assert spark.table("cli_all_gold.product_pnl").first()["gross_profit"] == -21.5
     assert len(os.listdir(f"{scratch}/reports")) == 1
 
