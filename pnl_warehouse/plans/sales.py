@@ -70,8 +70,10 @@ def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_sales_lines_table(sales: DataFrame) -> DataFrame:
     """Till lines exported more than once (all columns equal, NULL equal to NULL)."""
     cols = STORE_SALES.fieldNames()
+    # Nearly all lines differ, so counting them before the shuffle would only fill each task's memory.
     return (
-        sales.groupBy(*cols)
+        sales.repartition(*cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
