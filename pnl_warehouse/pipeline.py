@@ -477,9 +477,8 @@ def write_fact_sales_partitioned(spark: SparkSession, data_dir: str) -> DataFram
     from .functions.columns import month_start
 
     fact = silver.fact_sales_table(raw_tables(spark, data_dir).store_sales)
-    # Lines arrive roughly in date order; sorting each task's rows by month keeps
-    # one open file per task instead of one per month.
-    by_month = fact.withColumn("sales_month", month_start("sales_date")).sortWithinPartitions("sales_month")
+    # Tasks of even size with few months each: few files, and little to sort at once.
+    by_month = fact.withColumn("sales_month", month_start("sales_date")).hint("rebalance", "sales_month")
     wh = warehouse_for(spark, data_dir)
     wh.publish("silver", {"fact_sales_by_month": by_month}, partition_by={"fact_sales_by_month": ["sales_month"]})
     stored = wh.table("silver", "fact_sales_by_month")
