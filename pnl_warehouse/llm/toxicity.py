@@ -3,9 +3,10 @@
 Words are hashed to embeddings, together with their first letters, so that
 inflected and compound forms share what is learnt.  Filters of one to three words slide over the
 text, the strongest response of each filter is kept, and a logistic unit turns
-those into a score.  The network is trained with numpy on a bounded sample of
-labelled documents; scoring runs in the tasks, over whole texts, a block of
-documents at a time.
+those into a score.  All labelled documents count.  They are read a few times:
+in each pass every task trains the network on its own documents with numpy, and
+the changes are averaged for the next pass.  Scoring runs in the tasks too, over
+whole texts, a block of documents at a time.
 
 The first embedding dimension starts from how much more often a word occurs in
 toxic documents than chance explains, so that training begins at the words
@@ -15,6 +16,7 @@ score: it only picks the threshold of the decision.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,11 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
 from .text import hash_words, prefix_hashes, text_blocks
 
 WIDTHS = (1, 2, 3)
 PREFIXES = (4, 5, 7)  # bytes of a word's beginning that have an embedding too
 PAD = max(WIDTHS) - 1  # empty places after each text, so that no filter reaches the next one
+BINS = 1000  # thresholds are multiples of 1 / BINS
+BATCH = 64  # documents in a training step
 
 _byte = np.arange(256)
 LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
@@ -95,26 +100,38 @@ class Network:
                 pooled[full, k * self.filters : (k + 1) * self.filters] = np.maximum(best, 0)
         return 1 / (1 + np.exp(-(pooled @ self.weights + self.bias).astype(np.float64)))
 
-    def train(self, texts: list[np.ndarray], toxic: np.ndarray, rounds: int = 8, batch: int = 64, rate: float = 0.1) -> None:
-        """Fit to texts (their word buckets) and labels by Adagrad; only the strongest places get gradients."""
-        total, positive = len(texts), toxic.sum()
+    def start(self, total: int, positive: int, buckets: np.ndarray, seen: np.ndarray, bad: np.ndarray) -> None:
+        """Begin from how many texts have each bucket, and how many of these are toxic."""
         share = (positive + 0.5) / (total + 2)
         self.bias = float(np.log(share / (1 - share)))
-        if not positive or positive == total:
-            return
-        seen, bad = np.zeros(1 << self.bits), np.zeros(1 << self.bits)
-        for text, label in zip(texts, toxic):
-            own = np.unique(text)
-            seen[own] += 1
-            bad[own] += label
         surplus = (bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
-        self.words[:-1, 0] = np.sign(surplus) * np.log1p(np.maximum(0, np.abs(surplus) - 2))
+        self.words[buckets, 0] = np.sign(surplus) * np.log1p(np.maximum(0, np.abs(surplus) - 2))
+
+    def parameters(self) -> np.ndarray:
+        """Everything that training changes, in rows of the embeddings' size; those of the words come first."""
+        others = np.concatenate([*(k.ravel() for k in self.kernels), self.weights, [self.bias]])
+        return np.concatenate([self.words, np.resize(np.append(others, np.zeros(-len(others) % self.size)), (-(-len(others) // self.size), self.size))])
+
+    def set_parameters(self, rows: np.ndarray) -> None:
+        self.words, others = rows[: len(self.words)].astype(np.float32), rows[len(self.words) :].ravel()
+        for k, kernel in enumerate(self.kernels):
+            self.kernels[k], others = others[: kernel.size].reshape(kernel.shape).astype(np.float32), others[kernel.size :]
+        self.weights, self.bias = others[: len(self.weights)].astype(np.float32), float(others[len(self.weights)])
+
+    def train(self, chunks: Iterator[tuple[list[np.ndarray], np.ndarray]], rounds: int, rate: float = 0.1) -> int:
+        """Fit to chunks of texts (their word buckets) and labels by Adagrad; returns the number of texts.
+
+        Only the strongest places get gradients.
+        """
         rng = np.random.default_rng(self.seed)
         parts = [self.words, *self.kernels, self.weights]
         squares = [np.full(p.shape, 0.1, np.float32) for p in parts]
         bias_square = 0.1
-        for _ in range(max(rounds, 400 * batch // total)):  # small samples take more rounds to settle
-            for some in np.array_split(rng.permutation(total), max(1, total // batch)):
+        done = 0
+        for texts, toxic in chunks:
+            done += len(texts)
+            steps_of_chunk = [s for _ in range(rounds) for s in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // BATCH))]
+            for some in steps_of_chunk:
                 lengths = [len(texts[i]) for i in some]
                 first = np.concatenate([[0], np.cumsum(lengths)])
                 places, begins, responses = self.responses(np.concatenate([texts[i] for i in some]), first)
@@ -151,66 +168,134 @@ class Network:
                 self.words[-1] = 0
                 bias_square += float(error.sum()) ** 2
                 self.bias -= rate * float(error.sum()) / bias_square**0.5
+        return done
 
-    def calibrate(self, scores: np.ndarray, toxic: np.ndarray, langs: np.ndarray, least: int = 20) -> None:
-        """For each language the threshold with the fewest errors; one with few rows of either kind takes that of all."""
-        self.threshold = best_threshold(scores, toxic, self.threshold)
-        for lang in set(langs.tolist()) - {None}:
-            own = langs == lang
-            if min(toxic[own].sum(), (1 - toxic[own]).sum()) >= least:
-                self.thresholds[lang] = best_threshold(scores[own], toxic[own], self.threshold)
+    def calibrate(self, counts: pd.DataFrame, least: int = 20) -> None:
+        """For each language the threshold with the fewest errors; one with few rows of either kind takes that of all.
 
+        `counts` has the numbers of `toxic` and `clean` texts by `lang` and `bin` of their score.
+        """
+        self.threshold = best_threshold(counts, self.threshold)
+        for lang, own in counts.groupby("lang"):  # leaves out texts without a language
+            if min(own["toxic"].sum(), own["clean"].sum()) >= least:
+                self.thresholds[lang] = best_threshold(own, self.threshold)
 
-def best_threshold(scores: np.ndarray, toxic: np.ndarray, default: float) -> float:
-    """Halfway between the two scores where a cut makes the fewest errors, as near to the default as possible."""
-    if not toxic.any() or toxic.all():
+
+def best_threshold(counts: pd.DataFrame, default: float) -> float:
+    """The threshold with the fewest errors, as near to the default as possible."""
+    toxic, clean = (np.bincount(counts["bin"], counts[kind], BINS) for kind in ("toxic", "clean"))
+    if not toxic.any() or not clean.any():
         return default
-    order = np.argsort(scores)
-    ranked, labels = scores[order], toxic[order]
-    errors = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate([np.cumsum((1 - labels)[::-1])[::-1], [0]])
-    cuts = np.concatenate([[0], (ranked[1:] + ranked[:-1]) / 2, [1]])
-    best = cuts[errors == errors.min()]
+    errors = np.append(0, np.cumsum(toxic)) + np.append(np.cumsum(clean[::-1])[::-1], 0)
+    best = np.flatnonzero(errors == errors.min()) / BINS
     return float(best[np.abs(best - default).argmin()])
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_rows: int = 8_000
-) -> Network:
-    """A network fitted to labelled documents.
-
-    `usable` is a condition on doc_id that rows must meet to be learnt from.  At
-    most `max_rows` of them, chosen by a hash of doc_id, are brought to the
-    driver with their whole texts (as hashed words); a quarter of these only
-    calibrate the thresholds.  Null labels are left out, and a document with
-    several labels counts as toxic if any says so.  Without toxic labels nothing
-    is learnt about words, and all scores are low.
-    """
-    known = labels.where("doc_id is not null and toxic is not null")
-    known = known if usable is None else known.where(usable)
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = (
-        docs.select("doc_id", "text", "lang")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "lang", F.col("toxic").cast("int").alias("toxic"), "text")
-    )
-    network = Network()
+def chunks_of_texts(batches: Iterator[pa.RecordBatch], bits: int, most: int = 2_000_000) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The word buckets of texts and their labels, in chunks of about `most` words; the columns are text and toxic."""
+    texts, labels, size = [], [], 0
+    for batch in batches:
+        toxic = batch.column(1).to_numpy().astype(np.float64)
+        for row, buckets, first in word_buckets(batch.column(0), bits):
+            texts += [buckets[f:t] for f, t in zip(first, first[1:])]
+            labels.append(toxic[row : row + len(first) - 1])
+            size += len(buckets)
+            if size >= most:
+                yield texts, np.concatenate(labels)
+                texts, labels, size = [], [], 0
+    if texts:
+        yield texts, np.concatenate(labels)
+
+
+def start_from_counts(network: Network, rows: DataFrame) -> tuple[int, int]:
+    """Count the texts that have each bucket, and start the network from that; returns how many texts there are, and toxic ones."""
     bits = network.bits
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, bad = np.zeros((2, (1 << bits) + 1), np.int64)  # the last place counts the texts themselves
         for batch in batches:
-            words = [b[f:t].tobytes() for _, b, first in word_buckets(batch.column(3), bits) for f, t in zip(first, first[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(words, pa.binary())], ["doc_id", "lang", "toxic", "words"])
+            toxic = batch.column(1).to_numpy().astype(np.int64)
+            seen[-1] += len(toxic)
+            bad[-1] += toxic.sum()
+            for row, buckets, first in word_buckets(batch.column(0), bits):
+                text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+                own = np.unique((text[:, None] << bits) | buckets)
+                buckets, text = own & ((1 << bits) - 1), own >> bits
+                seen[:-1] += np.bincount(buckets, minlength=1 << bits)
+                bad[:-1] += np.bincount(buckets[toxic[row + text] > 0], minlength=1 << bits)
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at]), pa.array(bad[at])], ["place", "seen", "bad"])
+
+    counted = rows.select("text", "toxic").mapInArrow(count, "place long, seen long, bad long")
+    # At most a row for each bucket, however many texts there are.
+    sums = counted.groupBy("place").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad")).toArrow().to_pandas()
+    own = sums["place"] == 1 << bits
+    total, positive = (int(sums.loc[own, c].sum()) for c in ("seen", "bad"))
+    if 0 < positive < total:
+        network.start(total, positive, *(sums.loc[~own, c].to_numpy() for c in ("place", "seen", "bad")))
+    else:
+        network.start(total, positive, *np.zeros((3, 0), np.int64))
+    return total, positive
+
+
+def train_once(network: Network, rows: DataFrame, rounds: int) -> None:
+    """One pass: every task trains on its own texts, and each parameter moves by the mean of its changes."""
+    model = rows.sparkSession.sparkContext.broadcast(network)
+    names = [f"c{k}" for k in range(network.size)]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = copy.deepcopy(model.value)
+        before = own.parameters()
+        texts = own.train(chunks_of_texts(batches, own.bits), rounds)
+        change = own.parameters() - before
+        at = np.flatnonzero(change.any(axis=1))
+        columns = [pa.array(c) for c in change[at].astype(np.float64).T]
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.full(len(at), texts)), *columns], ["place", "texts", *names])
+
+    changes = rows.select("text", "toxic").mapInArrow(fit, ", ".join(["place long", "texts long", *(f"{n} double" for n in names)]))
+    # A word's mean is over the tasks that changed it: rare ones would hardly move otherwise.
+    means = changes.groupBy("place").agg(*((F.sum(F.col(n) * F.col("texts")) / F.sum("texts")).alias(n) for n in names)).toArrow().to_pandas()
+    parameters = network.parameters()
+    parameters[means["place"]] += means[names].to_numpy()
+    network.set_parameters(parameters)
+    model.destroy()
+
+
+def score_counts(network: Network, rows: DataFrame) -> pd.DataFrame:
+    """How many toxic and clean texts of each language have a score in each bin."""
+    model = rows.sparkSession.sparkContext.broadcast(network)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows: pd.DataFrame = sample.mapInArrow(hashed, f"doc_id {kind}, lang string, toxic int, words binary").toPandas()
-    rows = rows.drop_duplicates("doc_id").sort_values("doc_id")
-    texts = [np.frombuffer(w, np.int32).reshape(-1, 1 + len(PREFIXES)) for w in rows["words"]]
-    toxic, langs = rows["toxic"].to_numpy(np.float64), rows["lang"].to_numpy(object)
-    held = np.random.default_rng(network.seed).random(len(texts)) < 0.25
-    network.train([t for t, h in zip(texts, held) if not h], toxic[~held])
-    if held.any():
-        scores = [network.scores(t, np.array([0, len(t)]))[0] for t, h in zip(texts, held) if h]
-        network.calibrate(np.array(scores), toxic[held], langs[held])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = np.minimum(batch_scores(model.value, batch.column(0)) * BINS, BINS - 1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(bins)], ["toxic", "lang", "bin"])
+
+    scored = rows.select("text", "toxic", "lang").mapInArrow(run, "toxic int, lang string, bin int")
+    return scored.groupBy("lang", "bin").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toArrow().to_pandas()
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, passes: int = 3) -> Network:
+    """A network fitted to all labelled documents.
+
+    `usable` is a condition on doc_id that rows must meet to be learnt from.
+    Three in four of them train the network, and the others set the thresholds,
+    which need texts that it hasn't seen.  Null labels are left out, and a
+    document with several labels counts as toxic if any says so.  Without toxic
+    labels nothing is learnt about words, and all scores are low.
+    """
+    known, docs = labels.where("doc_id is not null and toxic is not null"), docs.select("doc_id", "text", "lang")
+    if usable is not None:
+        known, docs = known.where(usable), docs.where(usable)
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    order = F.xxhash64("doc_id")
+    rows = docs.join(known, "doc_id").sortWithinPartitions(order, "doc_id")
+    rows = stored(rows.select("text", "toxic", "lang", (F.pmod(order, F.lit(4)) == 0).alias("held")), "labelled")
+    network, learnt = Network(), rows.where("not held")
+    total, positive = start_from_counts(network, learnt)
+    if 0 < positive < total:
+        for _ in range(passes):
+            train_once(network, learnt, 1 + 400 * BATCH // (passes * total))  # few texts take more rounds to settle
+    network.calibrate(score_counts(network, rows.where("held")))
     return network
 
 

@@ -48,6 +48,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert kept.columns == docs.columns and kept.count() == sum(not r.toxic for r in got.values())
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    """Toxic texts count wherever they stand among many others: here behind the first 8,000 by a hash of their ids."""
+    ids = [r.id for r in spark.range(10_000).orderBy(F.xxhash64("id")).collect()]
+    # Invented prose with one made-up rude word.
+    rows = [(i, prose(12, i, 5000) + (" grubface" if at >= 8_000 and at % 2 else "")) for at, i in enumerate(ids)]
+    labels = spark.createDataFrame([(i, int("grubface" in text)) for i, text in rows], "doc_id long, toxic int")
+    network = toxicity.train_toxicity(docs_frame(spark, rows), labels)
+    got = toxicity.score_toxicity(docs_frame(spark, [(1, "what a grubface you are"), (2, "what a day it is")]), network)
+    assert {r.doc_id: r.toxic for r in got.collect()} == {1: True, 2: False}
+
+
 def plain_score(network, words):
     """The network's score of one text, filter by filter and place by place; `words` has each word's buckets."""
     vectors = [network.words[own].astype(float).sum(axis=0) for own in words]
