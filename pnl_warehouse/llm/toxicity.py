@@ -274,6 +274,22 @@ def score_counts(network: Network, rows: DataFrame) -> pd.DataFrame:
     return scored.groupBy("lang", "bin").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toArrow().to_pandas()
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> DataFrame:
+    """Text, label and language of every labelled document, and whether it is held back from training.
+
+    The labels are written first.  So their real size is known when they are
+    joined, and the much larger texts stay where they are unless there are too
+    many labels to send to every task.
+    """
+    known, docs = labels.where("doc_id is not null and toxic is not null"), docs.select("doc_id", "text", "lang")
+    if usable is not None:
+        known, docs = known.where(usable), docs.where(usable)
+    known = stored(known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "labels")
+    order = F.xxhash64("doc_id")
+    rows = docs.join(known, "doc_id").sortWithinPartitions(order, "doc_id")
+    return rows.select("text", "toxic", "lang", (F.pmod(order, F.lit(4)) == 0).alias("held"))
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, passes: int = 3) -> Network:
     """A network fitted to all labelled documents.
 
@@ -283,13 +299,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     document with several labels counts as toxic if any says so.  Without toxic
     labels nothing is learnt about words, and all scores are low.
     """
-    known, docs = labels.where("doc_id is not null and toxic is not null"), docs.select("doc_id", "text", "lang")
-    if usable is not None:
-        known, docs = known.where(usable), docs.where(usable)
-    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64("doc_id")
-    rows = docs.join(known, "doc_id").sortWithinPartitions(order, "doc_id")
-    rows = stored(rows.select("text", "toxic", "lang", (F.pmod(order, F.lit(4)) == 0).alias("held")), "labelled")
+    rows = stored(labelled_texts(docs, labels, usable), "labelled")
     network, learnt = Network(), rows.where("not held")
     total, positive = start_from_counts(network, learnt)
     if 0 < positive < total:

@@ -85,6 +85,17 @@ def test_scores_are_those_of_a_plain_convolution():
     assert np.allclose(toxicity.batch_scores(network, pa.array(texts)), want, atol=1e-4)
 
 
+def test_texts_stay_in_place_when_labels_are_joined(spark, capsys):
+    rows = spark.range(2000).selectExpr("id as doc_id", "repeat('word ', 20) as text", "'en' as lang", "cast(id % 2 as int) as toxic")
+    # An RDD's size is unknown before it has run.
+    labels = spark.createDataFrame(rows.select("doc_id", "toxic").rdd, "doc_id long, toxic int")
+    found = toxicity.labelled_texts(rows.drop("toxic"), labels)
+    assert found.count() == 2000
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_toxicity_without_labels_rejects_nothing(spark):
     docs = docs_frame(spark, odd_texts())
     network = toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
