@@ -1,5 +1,6 @@
 """Raw-file reading, header names, schema conformance, and how loads fail."""
 
+import datetime as dt
 import os
 import random
 
@@ -198,3 +199,12 @@ def test_bad_lines_fail_in_split_files_too(spark, scratch, small_splits):
         scan("short", "a,b", *good, "1").collect()
     with pytest.raises(Exception, match="(?i)malformed"):
         scan("long", "a,b", *good, "1,2,3").select("a").collect()
+
+
+def test_typing_computes_each_value_once(spark, capsys):
+    text = spark.createDataFrame([("750.0", "2016-01-05"), ("12", "1/6/2016"), (None, None)], "units string, day string")
+    typed = conform_schema(text, T.StructType([T.StructField("units", T.IntegerType()), T.StructField("day", T.DateType())]))
+    assert [tuple(r) for r in typed.collect()] == [(750, dt.date(2016, 1, 5)), (12, dt.date(2016, 1, 6)), (None, None)]
+    typed.explain()
+    # Once for the value, and once for the message about one that is too large.
+    assert capsys.readouterr().out.count("as decimal(38,6)") <= 2
